@@ -38,6 +38,14 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(work_root(spark), "segscope", job, digest)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 class ReportStore:
     """Named Parquet reports under one root folder, written once each."""
 
@@ -49,10 +57,7 @@ class ReportStore:
         return f"{self.root}/{name}"
 
     def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(self.spark, path)
 
     def is_complete(self, name: str) -> bool:
         """Whether report ``name`` was fully committed by an earlier write."""
