@@ -54,12 +54,13 @@ def approx_composition_quantiles(dated: DataFrame, accuracy: int = QUANTILE_ACCU
 def approx_top_interests_by_events(events: DataFrame, min_share: float = 1.0) -> DataFrame:
     """Per client, interests drawing at least ``min_share`` percent of its counted events.
 
-    Event counts per (client, interest) are exact distinct event ids, which
-    combine map-side into one row per group and task; the share therefore
-    carries no estimation error and the inclusion rule is met exactly.
+    Events are de-duplicated once and counted per (client, interest) with a
+    map-side-combined aggregate, which is as cheap as a sketch would be here;
+    the share therefore carries no estimation error and the inclusion rule
+    is met exactly.
     """
     ev = counted_events(events)
-    per_interest = ev.groupBy("client_id", "interest_id").agg(F.count_distinct("event_id").alias("_e"))
+    per_interest = ev.groupBy("client_id", "interest_id").agg(F.count(F.lit(1)).alias("_e"))
     total = F.sum("_e").over(Window.partitionBy("client_id"))
     shares = per_interest.withColumn("est_share", F.col("_e") * 100.0 / total)
     return shares.where(F.col("est_share") >= min_share).select("client_id", "interest_id", "est_share")

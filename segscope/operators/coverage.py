@@ -41,7 +41,8 @@ def established_keys(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFr
 
 def keep_established(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
     """Dated rows of established interests, unchanged; null-id rows are dropped."""
-    return dated.join(established_keys(dated, min_periods), ["client_id", "interest_id"], "left_semi")
+    kept = dated.join(established_keys(dated, min_periods), ["client_id", "interest_id"], "left_semi")
+    return kept.select(*dated.columns)
 
 
 def client_months(dated: DataFrame) -> DataFrame:

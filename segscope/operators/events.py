@@ -1,9 +1,9 @@
 """Raw interaction events and customer lists: clean-up and derived measures.
 
-Copies sharing an ``event_id`` are one event; they differ only in
-``received_ts``.  Measures that count *distinct customers* are unchanged by
-copies, so they skip the event de-duplication shuffle entirely; only
-measures that count *events* de-duplicate on ``event_id``.
+Copies sharing an ``event_id`` are one event, taken as its first delivery
+(earliest ``received_ts``): a later copy may carry different values and must
+not count.  Every measure therefore starts from ``dedupe_events``, one
+aggregation on ``event_id`` that combines copies map-side.
 
 An event *counts* for a monthly measure when it has a customer and an
 interest and happened in the analysed months (by default 2023-03-01 to
@@ -25,9 +25,14 @@ EVENT_COLUMNS = ["event_id", "client_id", "customer_id", "interest_id", "event_t
 
 
 def counted_events(events: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
-    """Events with a customer and an interest inside the analysed days, plus their UTC ``month_year``."""
+    """First deliveries with a customer and an interest inside the analysed days, plus their UTC ``month_year``."""
+    return in_analysed_months(dedupe_events(events), first_day, last_day)
+
+
+def in_analysed_months(first: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """Keep de-duplicated events that count for monthly measures and add their UTC ``month_year``."""
     day = utc_date("event_ts")
-    kept = events.where(
+    kept = first.where(
         F.col("customer_id").isNotNull()
         & F.col("interest_id").isNotNull()
         & day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
@@ -86,7 +91,9 @@ def build_metrics(events: DataFrame, audience: DataFrame) -> DataFrame:
     )
     with_index = comp.withColumn("index_value", ratio("composition", key_mean))
     month = Window.partitionBy("client_id", "month_year")
-    ranked = with_index.withColumn("ranking", F.rank().over(month.orderBy(F.desc("index_value")))).withColumn(
+    # Equal indexes can differ in the last bits with summation order, so ties are judged at 9 places.
+    by_index = month.orderBy(F.desc(F.round("index_value", 9)))
+    ranked = with_index.withColumn("ranking", F.rank().over(by_index)).withColumn(
         "_n", F.count(F.lit(1)).over(month)
     )
     return ranked.select(
@@ -175,7 +182,7 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
 
 def unlisted_customer_events(events: DataFrame, audience: DataFrame) -> DataFrame:
     """Per client, events (each id once) from customers missing from that client's list."""
-    ev = events.where(F.col("customer_id").isNotNull()).select("event_id", "client_id", "customer_id").distinct()
+    ev = dedupe_events(events).where(F.col("customer_id").isNotNull()).select("event_id", "client_id", "customer_id")
     listed = customer_lists(audience).withColumn("_listed", F.lit(True))
     flagged = ev.join(listed, ["client_id", "customer_id"], "left")
     unlisted = F.col("_listed").isNull()

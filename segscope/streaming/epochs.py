@@ -50,6 +50,19 @@ def high_water(progress: EpochTable, before: int | None = None):
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("high_water", T.TimestampType())])
 
+SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
+
+
+def new_first_deliveries(batch: DataFrame, seen: EpochTable, epoch: int) -> DataFrame:
+    """First deliveries in a micro-batch of events whose id no earlier epoch has seen.
+
+    Events arrive in delivery order, so the first epoch holding an id holds
+    its first delivery; within the batch the earliest copy wins.
+    """
+    from segscope.operators.events import dedupe_events
+
+    return dedupe_events(batch).join(seen.read(before=epoch), "event_id", "left_anti")
+
 
 def run_stream(stream: DataFrame, process, checkpoint: str, available_now: bool = True):
     """Start a ``foreachBatch`` query; with ``available_now`` wait until the input is drained."""

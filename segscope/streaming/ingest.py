@@ -1,10 +1,11 @@
 """Streaming ingest: drop repeated deliveries, quarantine unusable rows, append clean events.
 
-Per micro-batch, copies of an event collapse to the one received first (an
-aggregate, exact within the batch); ids already written by an earlier epoch
-are dropped with an anti-join on ``event_id``.  Events are stored in arrival
-order, so the first epoch holding an id holds its first delivery.  Rows
-lacking a customer or an interest go to the quarantine table, once per id.
+Rows lacking a customer or an interest are quarantined; the rest are clean.
+Per micro-batch and per table, copies of an event collapse to the one
+received first (an aggregate, exact within the batch), and ids the table
+already holds from an earlier epoch are dropped with an anti-join on
+``event_id``.  Events are stored in arrival order, so the first epoch
+holding an id holds its first delivery.
 """
 
 from __future__ import annotations
@@ -14,19 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.operators.events import EVENT_COLUMNS
+from segscope.operators.events import EVENT_COLUMNS, dedupe_events
 from segscope.sources import stream_table
 from segscope.sources.schemas import INTEREST_EVENTS
 from segscope.streaming.epochs import EpochTable, run_stream
 
 
-def _first_copies(batch: DataFrame) -> DataFrame:
-    first = F.min(F.struct("received_ts", "client_id", "customer_id", "interest_id", "event_ts", "source"))
-    return batch.groupBy("event_id").agg(first.alias("e")).select(
-        "event_id", "e.client_id", "e.customer_id", "e.interest_id", "e.event_ts", "e.received_ts", "e.source"
-    )
-
-
 def ingest_events(
     spark: SparkSession,
     events_path: str,
@@ -39,13 +33,10 @@ def ingest_events(
     quarantine = EpochTable(spark, os.path.join(out_dir, "quarantine"), INTEREST_EVENTS)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        seen = clean.read(before=epoch).select("event_id").unionByName(
-            quarantine.read(before=epoch).select("event_id")
-        )
-        new = _first_copies(batch).join(seen, "event_id", "left_anti")
         usable = F.col("customer_id").isNotNull() & F.col("interest_id").isNotNull()
-        clean.write(new.where(usable), epoch)
-        quarantine.write(new.where(~usable), epoch)
+        for table, rows in ((clean, batch.where(usable)), (quarantine, batch.where(~usable))):
+            seen = table.read(before=epoch).select("event_id")
+            table.write(dedupe_events(rows).join(seen, "event_id", "left_anti"), epoch)
 
     stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
     run_stream(stream, process, os.path.join(out_dir, "_checkpoint"), available_now)

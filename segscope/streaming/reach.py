@@ -1,10 +1,11 @@
 """Incremental monthly reach per client and interest from the event stream.
 
-A month *closes* seven days after it ends.  An event counts when it has a
-customer and an interest, happened inside the analysed months, and was
-received no later than its month's close; the rule is per row, so it does
-not depend on how the stream is cut into batches, and copies of an event
-count exactly as the first copy does (reach counts distinct customers).
+A month *closes* seven days after it ends.  An event is taken at its first
+delivery; it counts when that delivery has a customer and an interest,
+happened inside the analysed months, and was received no later than its
+month's close.  The rule is per event, so it does not depend on how the
+stream is cut into batches.  Ids already seen are kept in a ``seen`` table
+so a later copy never counts.
 
 Each epoch appends the batch's distinct listed touches, partitioned by
 month, and records the latest ``received_ts`` seen.  Once that high-water
@@ -21,9 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segscope.functions import utc_month_end
-from segscope.operators.events import counted_events, customer_lists, list_sizes
+from segscope.operators.events import customer_lists, in_analysed_months, list_sizes
 from segscope.sources import read_table, stream_table, table_path
-from segscope.streaming.epochs import PROGRESS_SCHEMA, EpochTable, high_water, run_stream
+from segscope.streaming.epochs import (
+    PROGRESS_SCHEMA,
+    SEEN_SCHEMA,
+    EpochTable,
+    high_water,
+    new_first_deliveries,
+    run_stream,
+)
 
 ALLOWANCE_DAYS = 7
 
@@ -80,13 +88,17 @@ def monthly_reach_stream(
     touches = EpochTable(spark, os.path.join(out_dir, "touches"), TOUCH_SCHEMA, ["month_year"])
     final = EpochTable(spark, os.path.join(out_dir, "final"), REACH_SCHEMA)
     progress = EpochTable(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA)
+    seen = EpochTable(spark, os.path.join(out_dir, "seen"), SEEN_SCHEMA)
     lists = customer_lists(audience)
     sizes = list_sizes(audience)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        ev = counted_events(batch).where(F.col("received_ts") <= _close(F.col("month_year")))
+        first = new_first_deliveries(batch, seen, epoch).persist()
+        seen.write(first.select("event_id"), epoch)
+        ev = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
         new = ev.select("client_id", "interest_id", "customer_id", "month_year").distinct()
         touches.write(new.join(lists, ["client_id", "customer_id"], "left_semi"), epoch)
+        first.unpersist()
         before = high_water(progress, before=epoch)
         batch_high = batch.agg(F.max("received_ts")).first()[0]
         now = max([t for t in (before, batch_high) if t is not None], default=None)

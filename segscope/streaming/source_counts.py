@@ -1,9 +1,9 @@
 """Hourly event counts per client and channel from the event stream.
 
-Windows are UTC hours of ``event_ts``.  An event counts when its first
-delivery arrives at most one hour after its window ends; copies delivered
-later never add to the count, because final windows count distinct event
-ids.  Each epoch appends the accepted (event, client, channel, window) rows,
+Windows are UTC hours of ``event_ts``.  An event is taken at its first
+delivery and counts when that delivery arrives at most one hour after its
+window ends; ids already seen are kept in a ``seen`` table so later copies
+never count.  Each epoch appends the accepted (event, client, channel, window) rows,
 partitioned by window day, and records the latest ``received_ts`` seen; a
 window is written as final once that high-water mark passes its close.
 """
@@ -18,7 +18,14 @@ from pyspark.sql import types as T
 
 from segscope.functions import clean_source, utc_date
 from segscope.sources import stream_table, table_path
-from segscope.streaming.epochs import PROGRESS_SCHEMA, EpochTable, high_water, run_stream
+from segscope.streaming.epochs import (
+    PROGRESS_SCHEMA,
+    SEEN_SCHEMA,
+    EpochTable,
+    high_water,
+    new_first_deliveries,
+    run_stream,
+)
 
 LATENESS_SECONDS = 3600
 WINDOW_SECONDS = 3600
@@ -76,10 +83,13 @@ def source_counts_stream(
     accepted = EpochTable(spark, os.path.join(out_dir, "accepted"), ACCEPTED_SCHEMA, ["window_day"])
     final = EpochTable(spark, os.path.join(out_dir, "final"), COUNT_SCHEMA)
     progress = EpochTable(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA)
+    seen = EpochTable(spark, os.path.join(out_dir, "seen"), SEEN_SCHEMA)
 
     def process(batch: DataFrame, epoch: int) -> None:
+        first = new_first_deliveries(batch, seen, epoch).persist()
+        seen.write(first.select("event_id"), epoch)
         start = _window_start(F.col("event_ts"))
-        rows = batch.select(
+        rows = first.select(
             "event_id",
             "client_id",
             clean_source("source").alias("source"),
@@ -87,7 +97,8 @@ def source_counts_stream(
             utc_date(start).alias("window_day"),
             "received_ts",
         ).where(F.col("received_ts") <= _close(F.col("window_start")))
-        accepted.write(rows.drop("received_ts").distinct(), epoch)
+        accepted.write(rows.drop("received_ts"), epoch)
+        first.unpersist()
         before = high_water(progress, before=epoch)
         batch_high = batch.agg(F.max("received_ts")).first()[0]
         now = max([t for t in (before, batch_high) if t is not None], default=None)
