@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from segscope.operators.events import counted_events, customer_lists, list_sizes
 
-# Relative standard deviation of the HyperLogLog++ reach sketch.  At 1% a 5%
-# relative error is five standard deviations away, and small reaches are
-# counted exactly by the sketch's linear-counting range.
-REACH_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers give a relative
+# standard error of about 0.8%, so a 5% error is six standard errors away.
+# Small reaches stay in the sketch's exact list mode, which keeps the
+# per-group state small when most groups reach few customers.
+REACH_LG_K = 14
 
 # Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_monthly_reach(events: DataFrame, audience: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_monthly_reach(events: DataFrame, audience: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     """Per client, interest and month, an approximate count of listed customers reached.
 
     The row set is exact (a semi-join against the list); only the distinct
@@ -29,7 +30,7 @@ def approx_monthly_reach(events: DataFrame, audience: DataFrame, rsd: float = RE
     touches = counted_events(events).select("client_id", "customer_id", "interest_id", "month_year")
     listed = touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi")
     est = listed.groupBy("client_id", "interest_id", "month_year").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_reach")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("estimated_reach")
     )
     return est.join(list_sizes(audience), "client_id").select(
         "client_id",

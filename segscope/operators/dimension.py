@@ -20,9 +20,13 @@ def version_order() -> F.Column:
     return F.struct(F.col("last_modified").isNotNull(), F.col("last_modified"))
 
 
-def current_map(interest_map: DataFrame) -> DataFrame:
-    """One current row per non-null id, all columns as stored."""
-    payload = F.struct(*[F.col(c) for c in MAP_COLUMNS[1:]])
+def current_map(interest_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per non-null id with ``columns`` (default: all) as stored.
+
+    Asking only for the columns a caller needs keeps long summaries out of
+    the aggregation buffer.
+    """
+    payload = F.struct(*[F.col(c) for c in (columns or MAP_COLUMNS[1:])])
     return (
         interest_map.where(F.col("id").isNotNull())
         .groupBy("id")
@@ -33,7 +37,7 @@ def current_map(interest_map: DataFrame) -> DataFrame:
 
 def interest_names(interest_map: DataFrame) -> DataFrame:
     """(interest_id, interest_name) from each id's current row: the lookup every report joins."""
-    return current_map(interest_map).select(F.col("id").alias("interest_id"), "interest_name")
+    return current_map(interest_map, ["interest_name"]).select(F.col("id").alias("interest_id"), "interest_name")
 
 
 def merge_versions(current: DataFrame, updates: DataFrame) -> DataFrame:

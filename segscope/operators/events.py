@@ -26,7 +26,8 @@ EVENT_COLUMNS = ["event_id", "client_id", "customer_id", "interest_id", "event_t
 
 def counted_events(events: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
     """First deliveries with a customer and an interest inside the analysed days, plus their UTC ``month_year``."""
-    return in_analysed_months(dedupe_events(events), first_day, last_day)
+    first = dedupe_events(events, ["client_id", "customer_id", "interest_id", "event_ts"])
+    return in_analysed_months(first, first_day, last_day)
 
 
 def in_analysed_months(first: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
@@ -137,17 +138,20 @@ def derive_index(dated: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event id: the copy received first, all columns unchanged.
+def dedupe_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event id: the copy received first, columns unchanged.
 
     The earliest copy is picked by a ``min`` over a struct led by
     ``received_ts``, which combines map-side, so copies collapse before the
-    shuffle on ``event_id``.
+    shuffle on ``event_id``.  ``columns`` limits the carried columns (and so
+    the scan) to what the caller needs; ``event_id`` and ``received_ts`` are
+    always kept.
     """
-    first = F.min(F.struct("received_ts", "client_id", "customer_id", "interest_id", "event_ts", "source"))
-    return events.groupBy("event_id").agg(first.alias("e")).select(
-        "event_id", "e.client_id", "e.customer_id", "e.interest_id", "e.event_ts", "e.received_ts", "e.source"
-    )
+    keep = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_ts") and (columns is None or c in columns)]
+    first = F.min(F.struct("received_ts", *keep))
+    out = events.groupBy("event_id").agg(first.alias("e"))
+    return out.select(*[F.col(c) if c == "event_id" else F.col(f"e.{c}") for c in EVENT_COLUMNS
+                        if c in ("event_id", "received_ts") or c in keep])
 
 
 def event_lateness_profile(events: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
 
 def unlisted_customer_events(events: DataFrame, audience: DataFrame) -> DataFrame:
     """Per client, events (each id once) from customers missing from that client's list."""
-    ev = dedupe_events(events).where(F.col("customer_id").isNotNull()).select("event_id", "client_id", "customer_id")
+    ev = dedupe_events(events, ["client_id", "customer_id"]).where(F.col("customer_id").isNotNull())
     listed = customer_lists(audience).withColumn("_listed", F.lit(True))
     flagged = ev.join(listed, ["client_id", "customer_id"], "left")
     unlisted = F.col("_listed").isNull()

@@ -91,7 +91,7 @@ def enrich_with_map(dated: DataFrame, interest_map: DataFrame, interest_id: int
 
 
 def _creation_flags(dated: DataFrame, interest_map: DataFrame) -> DataFrame:
-    created = current_map(interest_map).select(F.col("id").alias("interest_id"), "created_at")
+    created = current_map(interest_map, ["created_at"]).select(F.col("id").alias("interest_id"), "created_at")
     joined = dated.select("client_id", "month_year", "interest_id").join(created, "interest_id", "left")
     month_ts = F.col("month_year").cast("timestamp_ntz")
     return joined.select(
