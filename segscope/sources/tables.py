@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segscope.sources.schemas import schema_of
 
+# How CSV exports spell a null: the raw text columns may hold the word NULL itself.
+NULL_MARK = "\\N"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data directory."""
@@ -27,15 +30,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of table ``name`` with its declared schema.
 
-    A header row is expected, the text ``NULL`` reads as null, and a malformed
-    row fails the job instead of silently turning into nulls.
+    A header row is expected, the text ``\\N`` reads as null, spaces around
+    values are kept (names may be padded), and a malformed row fails the job
+    instead of silently turning into nulls.
     """
     return (
         spark.read.schema(schema_of(name))
         .option("header", True)
-        .option("nullValue", "NULL")
+        .option("nullValue", NULL_MARK)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSSS]")
         .csv(path)
     )
@@ -46,8 +52,10 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
-        .option("nullValue", "NULL")
+        .option("nullValue", NULL_MARK)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSS")
         .csv(path)
     )
