@@ -106,3 +106,84 @@ def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_
         "slope",
         (forecast < F.col("last_composition") * F.lit(fade_ratio)).alias("fading"),
     )
+
+
+def interest_lifecycle_stage(
+    dated: DataFrame,
+    recent_months: int = 3,
+    lapse_months: int = 2,
+    trend_per_month: float = 0.02,
+) -> DataFrame:
+    """Where each client's interest stands: new, growing, stable, fading or lapsed.
+
+    Measured against the client's latest month: *lapsed* when the interest has
+    been absent for at least ``lapse_months`` calendar months; else *new* when
+    it first appeared within the last ``recent_months``; else *growing* or
+    *fading* when its least-squares slope, relative to its mean composition,
+    exceeds ``trend_per_month`` per month either way; else *stable*.
+    """
+    keys = composition_keys(dated)
+    t = (month_index("month_year") - month_index(F.lit(TREND_ORIGIN).cast("date"))).cast("double")
+    per = keys.withColumn("t", t).groupBy("client_id", "interest_id").agg(
+        F.min("month_year").alias("first_month"),
+        F.max("month_year").alias("last_month"),
+        F.count(F.lit(1)).alias("months_present"),
+        F.avg("composition").alias("mean_composition"),
+        F.regr_slope("composition", "t").alias("slope"),
+    )
+    latest = dated.groupBy("client_id").agg(F.max("month_year").alias("_latest"))
+    out = per.join(latest, "client_id")
+    since_last = month_index("_latest") - month_index("last_month")
+    since_first = month_index("_latest") - month_index("first_month")
+    rel = ratio("slope", "mean_composition")
+    stage = (
+        F.when(since_last >= lapse_months, "lapsed")
+        .when(since_first < recent_months, "new")
+        .when(rel > trend_per_month, "growing")
+        .when(rel < -trend_per_month, "fading")
+        .otherwise("stable")
+    )
+    return out.select(
+        "client_id",
+        "interest_id",
+        "first_month",
+        "last_month",
+        "months_present",
+        "mean_composition",
+        "slope",
+        rel.alias("relative_slope"),
+        stage.alias("stage"),
+    )
+
+
+def composition_anomalies(dated: DataFrame, min_points: int = 4, z: float = 3.0) -> DataFrame:
+    """Months whose composition departs from the interest's own linear trend.
+
+    Per client and interest with at least ``min_points`` monthly values, the
+    least-squares line is fitted over all of them; a month is flagged when its
+    residual exceeds ``z`` sample standard deviations of the residuals.  The
+    fit and the spread are window aggregates over one (client, interest), so
+    no extra join is needed.
+    """
+    keys = composition_keys(dated)
+    t = (month_index("month_year") - month_index(F.lit(TREND_ORIGIN).cast("date"))).cast("double")
+    whole = Window.partitionBy("client_id", "interest_id")
+    fitted = keys.withColumn("t", t).select(
+        "client_id",
+        "interest_id",
+        "month_year",
+        "composition",
+        "t",
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.regr_slope("composition", "t").over(whole).alias("_b"),
+        F.regr_intercept("composition", "t").over(whole).alias("_a"),
+    )
+    expected = F.col("_a") + F.col("_b") * F.col("t")
+    resid = fitted.where(F.col("_n") >= min_points).withColumn("expected", expected).withColumn(
+        "residual", F.col("composition") - F.col("expected")
+    )
+    resid = resid.withColumn("_sd", F.stddev_samp("residual").over(whole))
+    scored = resid.withColumn("z_score", ratio("residual", "_sd"))
+    return scored.where(F.abs(F.col("z_score")) > z).select(
+        "client_id", "interest_id", "month_year", "composition", "expected", "residual", "z_score"
+    )

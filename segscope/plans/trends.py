@@ -40,3 +40,11 @@ def client_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.interest_scorecard(inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir))
+
+
+def interest_lifecycle_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.interest_lifecycle_stage(inputs.dated(spark, data_dir))
+
+
+def composition_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.composition_anomalies(inputs.dated(spark, data_dir))

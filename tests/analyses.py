@@ -65,4 +65,6 @@ ANALYSES = {
     "composition_trend_slope": trends.composition_trend_slope,
     "interest_scorecard": trends.interest_scorecard,
     "client_scorecard": trends.client_scorecard,
+    "interest_lifecycle_stage": trends.interest_lifecycle_stage,
+    "composition_anomalies": trends.composition_anomalies,
 }

@@ -274,3 +274,24 @@ def test_empty_fact(spark):
     checks = dict(quality.data_quality_checks(raw, B.imap(spark, [])).collect())
     assert checks["undated_percent"] is None and checks["undated_rows"] == 0.0
     assert coverage.removal_impact(cleansing.dated_rows(raw)).count() == 0
+
+
+def test_lifecycle_stages(spark):
+    from segscope.operators import trends
+
+    data = B.month_rows("c", 1, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0])
+    data += B.month_rows("c", 2, [6.0, 5.0, 4.0, 3.0, 2.0, 1.0])
+    data += B.month_rows("c", 3, [2.0, 2.0, 2.0, 2.0, 2.0, 2.0])
+    data += B.month_rows("c", 4, [2.0, 2.0, 2.0, None, None, None])
+    data += B.month_rows("c", 5, [None, None, None, None, 2.0, 2.0])
+    out = dict(rows(trends.interest_lifecycle_stage(B.dated(spark, data)), "interest_id", "stage"))
+    assert out == {1: "growing", 2: "fading", 3: "stable", 4: "lapsed", 5: "new"}
+
+
+def test_composition_anomaly_flags_the_spike(spark):
+    from segscope.operators import trends
+
+    values = [2.0, 2.1, 1.9, 2.0, 2.05, 1.95, 2.0, 9.0, 2.0, 2.1, 1.9, 2.0, 2.05, 1.95]
+    flagged = rows(trends.composition_anomalies(B.dated(spark, B.month_rows("c", 1, values)), z=3.0),
+                   "month_year")
+    assert flagged == [(D(2023, 10, 1),)]
