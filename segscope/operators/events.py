@@ -54,11 +54,12 @@ def list_sizes(audience: DataFrame) -> DataFrame:
 def listed_touches(events: DataFrame, audience: DataFrame) -> DataFrame:
     """Distinct (client, interest, month, customer) touches by listed customers.
 
-    Touches are de-duplicated before the list join, so the join carries one
-    row per touch rather than one per event.
+    The list semi-join runs first: it partitions the events by (client,
+    customer), and the distinct that follows needs no shuffle of its own
+    because that partitioning already groups its keys.
     """
-    touches = counted_events(events).select("client_id", "customer_id", "interest_id", "month_year").distinct()
-    return touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi")
+    touches = counted_events(events).select("client_id", "customer_id", "interest_id", "month_year")
+    return touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi").distinct()
 
 
 def derive_composition(events: DataFrame, audience: DataFrame) -> DataFrame:
@@ -231,9 +232,10 @@ def audience_list_profile(audience: DataFrame) -> DataFrame:
 
 def monthly_active_customers(events: DataFrame, audience: DataFrame) -> DataFrame:
     """Per client and month: active customers, listed active ones and their share of the list."""
-    touches = counted_events(events).select("client_id", "month_year", "customer_id").distinct()
+    touches = counted_events(events).select("client_id", "month_year", "customer_id")
     listed = customer_lists(audience).withColumn("_listed", F.lit(True))
-    flagged = touches.join(listed, ["client_id", "customer_id"], "left")
+    # The list join partitions by (client, customer), so the distinct below adds no shuffle.
+    flagged = touches.join(listed, ["client_id", "customer_id"], "left").distinct()
     agg = flagged.groupBy("client_id", "month_year").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count(F.when(F.col("_listed"), 1)).alias("listed_active"),
