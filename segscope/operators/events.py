@@ -47,8 +47,12 @@ def customer_lists(audience: DataFrame) -> DataFrame:
 
 
 def list_sizes(audience: DataFrame) -> DataFrame:
-    """(client_id, list_size) for every client with a list row."""
-    return audience.groupBy("client_id").agg(F.count_distinct("customer_id").alias("list_size"))
+    """(client_id, list_size) for every client with at least one listed customer.
+
+    Pairs are de-duplicated on (client, customer) first, which spreads a
+    large client's list over many tasks, and only then counted per client.
+    """
+    return customer_lists(audience).groupBy("client_id").agg(F.count(F.lit(1)).alias("list_size"))
 
 
 def listed_touches(events: DataFrame, audience: DataFrame) -> DataFrame:
@@ -194,10 +198,24 @@ def unlisted_customer_events(events: DataFrame, audience: DataFrame) -> DataFram
     agg = flagged.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(unlisted, 1)).alias("unlisted_events"),
-        F.count_distinct(F.when(unlisted, F.col("customer_id"))).alias("unlisted_customers"),
     )
-    return agg.withColumn(
-        "unlisted_percent", half_away_round(ratio(F.col("unlisted_events") * 100.0, "events"))
+    # Distinct customers are counted after a distinct on (client, customer), not per client directly.
+    customers = (
+        flagged.where(unlisted)
+        .select("client_id", "customer_id")
+        .distinct()
+        .groupBy("client_id")
+        .agg(F.count(F.lit(1)).alias("unlisted_customers"))
+    )
+    out = agg.join(customers, "client_id", "left").withColumn(
+        "unlisted_customers", F.coalesce("unlisted_customers", F.lit(0)).cast("long")
+    )
+    return out.select(
+        "client_id",
+        "events",
+        "unlisted_events",
+        "unlisted_customers",
+        half_away_round(ratio(F.col("unlisted_events") * 100.0, "events")).alias("unlisted_percent"),
     )
 
 

@@ -60,9 +60,7 @@ def _close(month: F.Column) -> F.Column:
 
 
 def _reach(touches: DataFrame, sizes: DataFrame) -> DataFrame:
-    reach = touches.groupBy("client_id", "interest_id", "month_year").agg(
-        F.count_distinct("customer_id").alias("reach")
-    )
+    reach = touches.distinct().groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
     return reach.join(sizes, "client_id").select(
         "client_id",
         "interest_id",

@@ -61,9 +61,8 @@ def _close(window_start: F.Column) -> F.Column:
 
 
 def _counts(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy("client_id", "source", "window_start").agg(
-        F.count_distinct("event_id").alias("events")
-    ).select(
+    # Each event id is accepted once across all epochs, so a plain count is exact.
+    return accepted.groupBy("client_id", "source", "window_start").agg(F.count(F.lit(1)).alias("events")).select(
         "client_id",
         "source",
         "window_start",
