@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segscope.operators.coverage import MIN_PERIODS, established_keys
+from segscope.operators.coverage import MIN_PERIODS
 from segscope.operators.dimension import interest_names
+from segscope.sources import cut_lineage
 
 DROPOUT_FEATURES = [
     "present",
@@ -37,19 +38,22 @@ def presence_panel(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
     client's latest month.  The panel grows with interests x observed months,
     not with rows.
     """
-    keys = established_keys(dated, min_periods)
-    months = dated.select("client_id", "month_year").distinct()
+    # One aggregate per (client, interest, month) feeds every branch below, so the fact is read once.
+    cells = dated.groupBy("client_id", "interest_id", "month_year").agg(
+        F.max("composition").alias("composition"), F.max("percentile_ranking").alias("percentile")
+    )
+    months = cells.select("client_id", "month_year").distinct()
     nxt = Window.partitionBy("client_id").orderBy("month_year")
     months = months.withColumn("next_month", F.lead("month_year").over(nxt))
-    values = (
-        dated.where(F.col("interest_id").isNotNull())
-        .groupBy("client_id", "interest_id", "month_year")
-        .agg(F.max("composition").alias("composition"), F.max("percentile_ranking").alias("percentile"))
-        .join(keys, ["client_id", "interest_id"], "left_semi")
+    values = cells.where(F.col("interest_id").isNotNull())
+    # Dated rows all carry a month, so months per key is a plain count of its cells.
+    established = (
+        values.groupBy("client_id", "interest_id")
+        .agg(F.count(F.lit(1)).alias("_months"), F.min("month_year").alias("first_month"))
+        .where(F.col("_months") >= min_periods)
+        .drop("_months")
     )
-    first = values.groupBy("client_id", "interest_id").agg(F.min("month_year").alias("first_month"))
-    grid = keys.join(months, "client_id").join(first, ["client_id", "interest_id"])
-    grid = grid.where(F.col("month_year") >= F.col("first_month"))
+    grid = established.join(months, "client_id").where(F.col("month_year") >= F.col("first_month"))
     panel = grid.join(values, ["client_id", "interest_id", "month_year"], "left")
     w = Window.partitionBy("client_id", "interest_id").orderBy("month_year")
     present = F.col("composition").isNotNull() | F.col("percentile").isNotNull()
@@ -93,7 +97,7 @@ def fit_dropout_model(panel: DataFrame):
 
 def dropout_holdout_auc(dated: DataFrame, min_periods: int = MIN_PERIODS) -> float:
     """Area under ROC on each client's latest labelled month, training on earlier months only."""
-    panel = presence_panel(dated, min_periods).where(F.col("label").isNotNull())
+    panel = cut_lineage(presence_panel(dated, min_periods).where(F.col("label").isNotNull()))
     last = panel.groupBy("client_id").agg(F.max("month_year").alias("_last"))
     panel = panel.join(last, "client_id")
     train = panel.where(F.col("month_year") < F.col("_last"))
@@ -106,7 +110,7 @@ def dropout_holdout_auc(dated: DataFrame, min_periods: int = MIN_PERIODS) -> flo
 def interest_dropout_model(dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS,
                            threshold: float = 0.5) -> DataFrame:
     """For each established interest at its client's latest month, the chance it is missing next month."""
-    panel = presence_panel(dated, min_periods)
+    panel = cut_lineage(presence_panel(dated, min_periods))
     model = fit_dropout_model(panel)
     latest = panel.where(F.col("next_month").isNull())
     scored = model.transform(latest).withColumn("_p", vector_to_array("probability"))

@@ -8,7 +8,7 @@ from segscope.sources.tables import (
     table_path,
     stream_table,
 )
-from segscope.sources.store import ReportStore, work_root
+from segscope.sources.store import ReportStore, cut_lineage, work_root
 
 __all__ = [
     "SCHEMAS",
@@ -20,4 +20,5 @@ __all__ = [
     "stream_table",
     "ReportStore",
     "work_root",
+    "cut_lineage",
 ]

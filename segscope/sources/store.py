@@ -28,6 +28,21 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the session's checkpoint folder.
+
+    For inputs that iterative steps (model fitting, repeated scoring) read
+    several times: each later pass reads the stored rows instead of replaying
+    the joins and windows behind them, and a lost executor costs a re-read,
+    not a recompute.  The checkpoint folder comes from ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the work root for one job over given inputs.
 

@@ -81,6 +81,65 @@ def test_dropout_panel_labels_next_client_month(spark):
     assert labels == [1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 1.0, None]
 
 
+def _panel_by_hand(dated: pd.DataFrame, min_periods: int) -> pd.DataFrame:
+    """The presence panel rebuilt with plain loops over one pandas frame."""
+    rows = []
+    for client, frame in dated.groupby("client_id"):
+        months = sorted(frame["month_year"].unique())
+        following = dict(zip(months, months[1:] + [None]))
+        named = frame[frame["interest_id"].notna()]
+        for iid, cells in named.groupby("interest_id"):
+            present_months = sorted(cells["month_year"].unique())
+            if len(present_months) < min_periods:
+                continue
+            comp = cells.groupby("month_year")["composition"].max()
+            pct = cells.groupby("month_year")["percentile_ranking"].max()
+            grid = [m for m in months if m >= present_months[0]]
+            flags, seen, comps = [], None, []
+            for i, m in enumerate(grid):
+                c, p = comp.get(m), pct.get(m)
+                c = None if c is None or pd.isna(c) else float(c)
+                p = None if p is None or pd.isna(p) else float(p)
+                present = 1.0 if (c is not None or p is not None) else 0.0
+                flags.append(present)
+                if present:
+                    seen = m
+                if c is not None:
+                    comps.append(c)
+                nxt = following[m]
+                if nxt is None:
+                    label = None
+                else:
+                    nc, np_ = comp.get(nxt), pct.get(nxt)
+                    label = 1.0 if (nc is not None and not pd.isna(nc)) or (np_ is not None and not pd.isna(np_)) else 0.0
+                gap = 0.0 if seen is None else float((m.year - seen.year) * 12 + m.month - seen.month)
+                rows.append({
+                    "client_id": client, "interest_id": int(iid), "month_year": m,
+                    "present": present, "recent_presence": sum(flags[-3:]) / len(flags[-3:]),
+                    "months_so_far": sum(flags), "gap": gap,
+                    "composition_now": c if c is not None else 0.0,
+                    "percentile_now": p if p is not None else 0.0,
+                    "mean_composition": sum(comps) / len(comps) if comps else 0.0,
+                    "label": label,
+                })
+    return pd.DataFrame(rows)
+
+
+def test_dropout_panel_matches_brute_force_on_odd_rows(spark):
+    dated = inputs.dated(spark, data_dir("odd"))
+    got = models.presence_panel(dated, min_periods=6).drop("next_month").toPandas()
+    want = _panel_by_hand(dated.toPandas(), 6)
+    keys = ["client_id", "interest_id", "month_year"]
+    assert len(got) == len(want) > 0
+    got = got.sort_values(keys).reset_index(drop=True)
+    want = want.sort_values(keys).reset_index(drop=True)
+    assert list(got[keys].itertuples(index=False)) == list(want[keys].itertuples(index=False))
+    for col in models.DROPOUT_FEATURES:
+        np.testing.assert_allclose(got[col].astype(float), want[col].astype(float), rtol=1e-9, err_msg=col)
+    assert got["label"].isna().tolist() == want["label"].isna().tolist()
+    np.testing.assert_allclose(got["label"].dropna().astype(float), want["label"].dropna().astype(float))
+
+
 def test_profile_clusters_separate_rising_from_falling(spark):
     rows = []
     for iid in (1, 2, 3):
