@@ -8,6 +8,16 @@ from segscope.operators import cleansing, dimension, quality
 from segscope.plans import inputs
 
 
+def rebuild_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw measure row with ``month_year`` rebuilt from its integer parts; undated rows stay, null-dated."""
+    return cleansing.rebuild_period(inputs.metrics(spark, data_dir))
+
+
+def drop_null_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt rows without the undated ones, whatever their interest id (not written anywhere)."""
+    return inputs.dated(spark, data_dir)
+
+
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per client and rebuilt month, the undated group first."""
     return cleansing.period_counts(inputs.metrics(spark, data_dir))
@@ -43,6 +53,11 @@ def enrich_with_map(spark: SparkSession, data_dir: str, interest_id: int | None
     return quality.enrich_with_map(inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir), interest_id)
 
 
+def enrich(spark: SparkSession, data_dir: str, interest_id: int | None = None) -> DataFrame:
+    """The dated fact with every map column attached, one row per stored map row of its id; unmapped rows dropped."""
+    return enrich_with_map(spark, data_dir, interest_id)
+
+
 def rows_before_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, dated rows whose month starts before the interest was created."""
     return quality.rows_before_creation(inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir))

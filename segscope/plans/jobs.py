@@ -126,6 +126,17 @@ def _stage_inputs(spark: SparkSession, data_dir: str, job: str):
     return store, raw, imap
 
 
+def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the month-rebuilt raw rows to a new folder and return the copy read back.
+
+    The folder is new for every call and written in ``errorifexists`` mode, so
+    a backup is never overwritten; it sits under the session's shared work root.
+    """
+    path = fresh_folder(spark, "snapshot")
+    cleansing.rebuild_period(read_table(spark, data_dir, "interest_metrics")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cleanse_interest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleansing job on a data directory; return the written cleansed fact."""
     store, raw, _ = _stage_inputs(spark, data_dir, "cleanse")
