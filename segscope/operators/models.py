@@ -158,7 +158,8 @@ def interest_profile_clusters(dated: DataFrame, k: int = 6, seed: int = 7) -> Da
     months = [r[0] for r in dated.select("month_year").distinct().orderBy("month_year").collect()]
     prof = composition_profiles(dated, months)
     feats = [c for c in prof.columns if c.startswith("m") and c[1:].isdigit()]
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(prof)
+    # The profiles are stored once: the count, every k-means pass and the assignment read that copy.
+    vec = cut_lineage(VectorAssembler(inputCols=feats, outputCol="features").transform(prof))
     n = vec.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     centers = model.clusterCenters()
