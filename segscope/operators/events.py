@@ -272,25 +272,37 @@ def monthly_active_customers(events: DataFrame, audience: DataFrame) -> DataFram
 
 
 def audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
-    """Pairwise overlap of the audiences of each client's n widest-reaching interests.
+    """Pairwise overlap of the audiences of each client's n widest-reaching interests, over all months."""
+    aud = listed_touches(events, audience).select("client_id", "interest_id", "customer_id").distinct()
+    return _overlap(aud, ["client_id"], n)
 
-    Customers are first reduced to the *set* of kept interests they touched,
-    and identical sets are counted together; pairs are then expanded once
-    per distinct set, never per customer, and summed.  The fan-out is bounded
-    by the kept interests of one client (n plus ties at the cut).
+
+def monthly_audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
+    """The same overlap per client and month: the month's n widest-reaching interests, pair by pair.
+
+    Read side by side, the months show segments converging (shared audiences
+    growing) or drifting apart.
     """
-    aud = (
-        listed_touches(events, audience)
-        .select("client_id", "interest_id", "customer_id")
-        .distinct()
-    )
-    sizes = aud.groupBy("client_id", "interest_id").agg(F.count(F.lit(1)).alias("audience"))
-    kept = top_with_ties(sizes, ["client_id"], F.desc("audience"), n).select("client_id", "interest_id", "audience")
-    kept_aud = aud.join(kept.select("client_id", "interest_id"), ["client_id", "interest_id"], "left_semi")
-    sets = kept_aud.groupBy("client_id", "customer_id").agg(F.array_sort(F.collect_set("interest_id")).alias("s"))
-    set_counts = sets.where(F.size("s") >= 2).groupBy("client_id", "s").agg(F.count(F.lit(1)).alias("_w"))
+    aud = listed_touches(events, audience).select("client_id", "month_year", "interest_id", "customer_id")
+    return _overlap(aud, ["client_id", "month_year"], n)
+
+
+def _overlap(aud: DataFrame, group: list[str], n: int) -> DataFrame:
+    """Pairs of kept interests per ``group`` with their shared customers and Jaccard index.
+
+    ``aud`` holds distinct (group..., interest_id, customer_id) rows.  Customers
+    are first reduced to the *set* of kept interests they touched, and
+    identical sets are counted together; pairs are then expanded once per
+    distinct set, never per customer, and summed.  The fan-out is bounded by
+    the kept interests of one group (n plus ties at the cut).
+    """
+    sizes = aud.groupBy(*group, "interest_id").agg(F.count(F.lit(1)).alias("audience"))
+    kept = top_with_ties(sizes, group, F.desc("audience"), n).select(*group, "interest_id", "audience")
+    kept_aud = aud.join(kept.select(*group, "interest_id"), [*group, "interest_id"], "left_semi")
+    sets = kept_aud.groupBy(*group, "customer_id").agg(F.array_sort(F.collect_set("interest_id")).alias("s"))
+    set_counts = sets.where(F.size("s") >= 2).groupBy(*group, "s").agg(F.count(F.lit(1)).alias("_w"))
     pairs = set_counts.select(
-        "client_id",
+        *group,
         "_w",
         F.explode(
             F.flatten(
@@ -304,14 +316,14 @@ def audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20) -> Dat
             )
         ).alias("p"),
     )
-    shared = pairs.groupBy("client_id", F.col("p.a").alias("interest_a"), F.col("p.b").alias("interest_b")).agg(
+    shared = pairs.groupBy(*group, F.col("p.a").alias("interest_a"), F.col("p.b").alias("interest_b")).agg(
         F.sum("_w").alias("shared")
     )
-    a = kept.select("client_id", F.col("interest_id").alias("interest_a"), F.col("audience").alias("_na"))
-    b = kept.select("client_id", F.col("interest_id").alias("interest_b"), F.col("audience").alias("_nb"))
-    out = shared.join(a, ["client_id", "interest_a"]).join(b, ["client_id", "interest_b"])
+    a = kept.select(*group, F.col("interest_id").alias("interest_a"), F.col("audience").alias("_na"))
+    b = kept.select(*group, F.col("interest_id").alias("interest_b"), F.col("audience").alias("_nb"))
+    out = shared.join(a, [*group, "interest_a"]).join(b, [*group, "interest_b"])
     return out.select(
-        "client_id",
+        *group,
         "interest_a",
         "interest_b",
         F.col("shared").cast("long").alias("shared"),

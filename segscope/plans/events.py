@@ -44,6 +44,10 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.audience_overlap(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))
 
 
+def monthly_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.monthly_audience_overlap(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))
+
+
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_monthly_reach(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))
 

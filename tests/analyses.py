@@ -55,6 +55,7 @@ ANALYSES = {
     "stream_monthly_reach": streaming.stream_monthly_reach,
     "monthly_active_customers": events.monthly_active_customers,
     "audience_overlap": events.audience_overlap,
+    "monthly_audience_overlap": events.monthly_audience_overlap,
     "derive_index": events.derive_index,
     "dedupe_events": events.dedupe_events,
     "ingest_events_stream": streaming.ingest_events_stream,
