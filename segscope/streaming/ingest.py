@@ -2,10 +2,13 @@
 
 Rows lacking a customer or an interest are quarantined; the rest are clean.
 Per micro-batch and per table, copies of an event collapse to the one
-received first (an aggregate, exact within the batch), and ids the table
-already holds from an earlier epoch are dropped with an anti-join on
-``event_id``.  Events are stored in arrival order, so the first epoch
-holding an id holds its first delivery.
+received first (an aggregate, exact within the batch).  A copy is then
+dropped only if an earlier epoch already stored a copy of the same id
+received strictly before it; a copy that arrives late in the feed but was
+received earlier is still stored.  Reading the tables takes the first copy
+per id across epochs, so the result does not depend on the order in which
+files reach the stream, and each epoch stores only copies that could still
+be the first.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.operators.events import EVENT_COLUMNS, dedupe_events
+from segscope.operators.events import dedupe_events
 from segscope.sources import stream_table
 from segscope.sources.schemas import INTEREST_EVENTS
 from segscope.streaming.epochs import EpochTable, run_stream
@@ -35,12 +38,14 @@ def ingest_events(
     def process(batch: DataFrame, epoch: int) -> None:
         usable = F.col("customer_id").isNotNull() & F.col("interest_id").isNotNull()
         for table, rows in ((clean, batch.where(usable)), (quarantine, batch.where(~usable))):
-            seen = table.read(before=epoch).select("event_id")
-            table.write(dedupe_events(rows).join(seen, "event_id", "left_anti"), epoch)
+            stored = table.read(before=epoch).select("event_id", "received_ts").alias("s")
+            fresh = dedupe_events(rows).alias("f")
+            beaten = (F.col("f.event_id") == F.col("s.event_id")) & (F.col("s.received_ts") < F.col("f.received_ts"))
+            table.write(fresh.join(stored, beaten, "left_anti"), epoch)
 
     stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
     run_stream(stream, process, os.path.join(out_dir, "_checkpoint"), available_now)
-    return clean.read().select(*EVENT_COLUMNS), quarantine.read().select(*EVENT_COLUMNS)
+    return dedupe_events(clean.read()), dedupe_events(quarantine.read())
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,22 @@ from tests.conftest import data_dir, duck_for
 FOLDER = "sf0.01"
 
 
-def _split_events(target: str, parts: int, first: int | None = None) -> None:
-    """Copy the stored events into ``parts`` files in stored order, oldest file first."""
-    table = pq.read_table(os.path.join(data_dir(FOLDER), "interest_events.parquet"))
+def _split_events(
+    target: str, parts: int, first: int | None = None, newest_first: bool = False, folder: str = FOLDER
+) -> None:
+    """Copy the stored events into ``parts`` files in stored order, oldest file first.
+
+    With ``newest_first`` the stream sees the files in the reverse order, so
+    later deliveries of an event reach it before the first one.
+    """
+    table = pq.read_table(os.path.join(data_dir(folder), "interest_events.parquet"))
     step = -(-table.num_rows // parts)
     base = time.time() - 10 * parts
     for k in range(parts if first is None else first):
         path = os.path.join(target, f"part-{k:04d}.parquet")
         pq.write_table(table.slice(k * step, step), path)
-        os.utime(path, (base + k, base + k))
+        stamp = base + (parts - k if newest_first else k)
+        os.utime(path, (stamp, stamp))
 
 
 def _add_rest(target: str, parts: int, first: int) -> None:
@@ -48,6 +55,19 @@ def test_ingest_over_many_batches_matches_batch(spark):
     assert clean.select("event_id").distinct().count() == clean.count()
 
 
+def test_ingest_keeps_the_first_delivery_when_files_arrive_out_of_order(spark):
+    src, out = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="ingest-")
+    # The odd tables hold redeliveries far apart in the feed, so many span files.
+    _split_events(src, 6, newest_first=True, folder="odd")
+    clean, quarantine = ingest_events(spark, src, out, max_files_per_trigger=1)
+    con = duck_for(data_dir("odd"))
+    assert_same(clean, con, load("ingest_events_stream"))
+    quarantined = con.sql(
+        "SELECT count(DISTINCT event_id) FROM interest_events WHERE customer_id IS NULL OR interest_id IS NULL"
+    ).fetchall()[0][0]
+    assert quarantine.count() == quarantined
+
+
 def test_ingest_resumes_after_a_stop(spark):
     src, out = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="ingest-")
     _split_events(src, 5, first=2)
