@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -95,12 +97,15 @@ def known_secrets(text: str) -> list[Span]:
 def secrets(text: str) -> list[Span]:
     """All secrets of a text: known patterns, and other strings of high entropy outside them."""
     found = known_secrets(text)
-    covered = [(x.start, x.end) for x in found]
+    starts = [x.start for x in found]
+    reach = list(accumulate((x.end for x in found), max))
+    added = []
     for m in CANDIDATE.finditer(text):
-        inside = any(a <= m.start() and m.end() <= b for a, b in covered)
+        before = bisect_right(starts, m.start())
+        inside = before and reach[before - 1] >= m.end()
         if not inside and _random_looking(m[0]):
-            found.append(Span(m.start(), 3, m.end()))
-    return sorted(found)
+            added.append(Span(m.start(), 3, m.end()))
+    return sorted(found + added)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

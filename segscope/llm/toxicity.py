@@ -181,7 +181,7 @@ def _features(fired: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(fired)), insults > 0, insults > 1, fired]).astype(np.float64)
 
 
-def fit_classifier(fired: np.ndarray, target: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
+def fit_classifier(fired: np.ndarray, target: np.ndarray, ridge: float = 0.02, steps: int = 30) -> np.ndarray:
     """Logistic regression weights for probabilistic labels, by Newton steps."""
     x = _features(fired)
     w = np.zeros(x.shape[1])
