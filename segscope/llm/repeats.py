@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,17 +171,20 @@ def first_owners(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owners
     return out
 
 
+_pack, _unpack = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 _COLUMNS = {"hashes": np.uint32, "docs": np.int64, "starts": np.uint32, "sizes": np.uint8, "data": np.uint8}
 _DEALT = "bucket int, " + ", ".join(f"{name} binary" for name in _COLUMNS)
 
 
 def _row(bucket: int, **columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array([np.asarray(columns.get(name, ()), kind).tobytes()], pa.binary()) for name, kind in _COLUMNS.items()]
+    """One row of numbers for a bucket, compressed, as Spark writes all rows to disk on their way."""
+    arrays = [pa.array([_pack.compress(np.asarray(columns[name], kind).tobytes()) if name in columns else None], pa.binary())
+              for name, kind in _COLUMNS.items()]
     return pa.record_batch([pa.array([bucket], pa.int32()), *arrays], ["bucket", *_COLUMNS])
 
 
 def _joined(group: pa.Table) -> tuple[np.ndarray, ...]:
-    return tuple(np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in _COLUMNS.items())
+    return tuple(np.frombuffer(b"".join(_unpack.decompress(x) for x in group[name].to_pylist() if x), kind) for name, kind in _COLUMNS.items())
 
 
 def _by_bucket(buckets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -210,43 +214,40 @@ def _smallest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return number, docs[entry], entry
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+
+
 def _shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
-    """Per document, the stretches whose anchor another document has too: (hash, start, size) of each.
+    """Per document, the hashes of its anchors that another document has too.
 
-    Buckets below zero carry stretches that a chunk has settled already; a size of 0 only tells
-    a bucket that a document of that chunk has the anchor.
+    A bucket gets each anchor once from every chunk that has it in several documents; those
+    documents' own rows go to buckets below zero, which only pass them on.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(chunks(batches)):
             texts = flat_texts(part.column("text"))
-            hashes, starts, sizes = anchors(texts, length)
-            owner = texts.owner(starts)
-            ids = part.column("doc_id").to_numpy()[owner]
+            hashes, starts, _ = anchors(texts, length)
+            ids = part.column("doc_id").to_numpy()[texts.owner(starts)]
             key, least, entry = _smallest(hashes, ids)
             known = np.zeros(len(entry), dtype=bool)
             known[key[ids > least[key]]] = True
-            told = entry[known]
             shared = np.flatnonzero(known[key])
-            rest = np.flatnonzero(~known[key])
-            short, starts = hashes.astype(np.uint32), starts - texts.offsets[owner]
             if len(shared):
-                yield _row(-1 - (int(ids[0]) + number) % buckets, hashes=short[shared], docs=ids[shared], starts=starts[shared], sizes=sizes[shared])
-            some = np.concatenate([rest, told])
-            sizes[told] = 0
-            for k, at in _by_bucket(((hashes[some] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32), buckets):
-                at = some[at]
-                yield _row(k, hashes=short[at], docs=ids[at], starts=starts[at], sizes=sizes[at])
+                yield _row(-1 - (int(ids[0]) + number) % buckets, hashes=hashes[shared].astype(np.uint32), docs=ids[shared])
+            some = np.sort(np.concatenate([np.flatnonzero(~known[key]), entry[known]]))
+            for k, at in _by_bucket(_bucket(hashes[some], buckets), buckets):
+                yield _row(k, hashes=hashes[some[at]].astype(np.uint32), docs=ids[some[at]])
 
     def meet(group: pa.Table) -> pa.Table:
-        hashes, ids, starts, sizes, _ = _joined(group)
+        hashes, ids, *_ = _joined(group)
         if group["bucket"][0].as_py() >= 0:
             key, least, entry = _smallest(hashes, ids)
             shared = np.zeros(len(entry), dtype=bool)
             shared[key[ids > least[key]]] = True
-            keep = shared[key] & (sizes > 0)
-            hashes, ids, starts, sizes = hashes[keep], ids[keep], starts[keep], sizes[keep]
-        return _by_doc(ids, hashes, starts, sizes)
+            hashes, ids = hashes[shared[key]], ids[shared[key]]
+        return _by_doc(ids, hashes)
 
     return docs.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(meet, "doc_id long, found binary")
 
@@ -268,18 +269,19 @@ def _repeated_windows(docs: DataFrame, shared: DataFrame, buckets: int, length:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(chunks(batches)):
             texts = flat_texts(part.column("text"))
-            rows, owner = _unpacked(part.column("found"), 3)
-            starts, sizes = rows[:, 1], rows[:, 2]
-            places = texts.offsets[owner] + starts
-            ids = part.column("doc_id").to_numpy()[owner]
+            rows, owner = _unpacked(part.column("found"), 1)
+            hashes, places, sizes = anchors(texts, length)
+            text = texts.owner(places)
+            keep = np.isin(text << 32 | (hashes & np.uint64(2**32 - 1)).astype(np.int64), owner << 32 | rows[:, 0])
+            hashes, places, sizes, text = hashes[keep], places[keep], sizes[keep], text[keep]
+            starts, ids = places - texts.offsets[text], part.column("doc_id").to_numpy()[text]
             key, least, _ = _smallest(SubstringHashes(texts.data).of(places, places + sizes + length - 1), ids)
             later = ids > least[key]
             settled = np.flatnonzero(later)
             if len(settled):
                 yield _row(-1 - (int(ids[0]) + number) % buckets, docs=ids[settled], starts=starts[settled], sizes=sizes[settled])
             some = np.flatnonzero(~later)
-            # The anchor's hash must lead to one bucket in every document.
-            for k, at in _by_bucket((rows[some, 0] % buckets).astype(np.int32), buckets):
+            for k, at in _by_bucket(_bucket(hashes[some], buckets), buckets):
                 at = some[at]
                 yield _row(k, docs=ids[at], starts=starts[at], sizes=sizes[at], data=_slices(texts.data, places[at], sizes[at] + length - 1))
 
@@ -320,6 +322,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``kept`` (the other bytes; a cut may fall inside a character). Null texts are empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     found = _repeated_windows(docs, _shared_anchors(docs, buckets, length), buckets, length)
