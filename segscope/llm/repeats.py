@@ -35,7 +35,7 @@ ANCHOR = 20
 #: Windows in a stretch at most.
 STRETCH = 64
 #: Bytes of text for each bucket.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 4_000_000
 
 
 def anchors(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
