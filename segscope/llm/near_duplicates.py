@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -135,8 +135,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_confirmed(percent)("s_a", "s_b")).select("a", "b")
 
 
-def _shared_sizes(texts: DataFrame) -> DataFrame:
-    """Per text, how many of its shingles another text of the table has too."""
+def _pairs_by_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts of different components, none of which is missing if it is similar enough.
+
+    With all shingles in one order, the rarest first, two similar texts have one of their first
+    few in common: so few that the rest alone is too small an intersection. ``rank`` counts the
+    shingles before, which bounds the intersection from a common shingle on.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "shingles", 1_000_000):
@@ -145,20 +150,27 @@ def _shared_sizes(texts: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(owner), pa.array(np.frombuffer(b"".join(sets), np.int64))], ["doc_id", "shingle"])
 
     rows = texts.select("doc_id", "shingles").mapInArrow(spread, "doc_id long, shingle long")
-    alone = rows.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
-    alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    return texts.join(alone, "doc_id", "left").select(
-        "doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = rows.join(common, "shingle").join(texts.select("doc_id", "component", "n_shingles"), "doc_id")
+    alone = F.col("n_shingles") - F.count("*").over(Window.partitionBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle")) - 1
+    first = shared.withColumn("rank", alone + place).where(F.col("rank") * 100 <= F.col("n_shingles") * (100 - percent))
+    names = ["doc_id", "component", "n_shingles", "rank"]
+    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in names)) for x in "ab")
+    most = F.least(F.col("n_shingles_a") - F.col("rank_a"), F.col("n_shingles_b") - F.col("rank_b"))
+    pairs = one.join(other, "shingle").where(
+        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+        & (most * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - most) * percent))
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def find_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between class texts that connect all texts joined by similar pairs.
 
     First every member of a band is compared with the band's most central text, the
-    one that shares bands with most others. Then, in bands whose members are still in
-    different components, pairs across components are compared, unless the shingles
-    that no other text has rule the link out: two texts have at most as many shingles
-    in common as either shares with any text.
+    one that shares bands with most others. Then the texts of bands whose members are
+    still in different components are compared across components, where they have rare
+    shingles in common (see ``_pairs_by_rare_shingles``).
     """
     band = F.explode(F.expr(f"transform(sequence(0, {REGISTERS // BAND - 1}), k -> "
                             f"xxhash64(k, substring(registers, k * {2 * BAND} + 1, {2 * BAND})))"))
@@ -177,17 +189,8 @@ def find_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) ->
     found = components(links).select(F.col("node").alias("doc_id"), "component")
     placed = bands.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(split.select("band"), "band"), "open")
-    bounds = _shared_sizes(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"))
-    bounds = bounds.where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
-    placed = placed.join(bounds, "doc_id")
-    names = ["doc_id", "component", "n_shingles", "shared"]
-    one, other = (placed.select("band", *(F.col(c).alias(f"{c}_{x}") for c in names)) for x in "ab")
-    common = F.least("shared_a", "shared_b")
-    pairs = one.join(other, "band").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (common * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - common) * percent))
-    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    unsettled = placed.join(split.select("band"), "band").select("doc_id", "component").distinct()
+    pairs = _pairs_by_rare_shingles(stored(texts.join(unsettled, "doc_id"), "unsettled"), percent)
     return links.union(_similar(pairs, texts, percent))
 
 
