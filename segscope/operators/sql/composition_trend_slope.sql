@@ -13,9 +13,10 @@ keys AS (
     FROM dated WHERE interest_id IS NOT NULL GROUP BY client_id, interest_id
 ),
 pts AS (
-    SELECT k.*, ((year(k.month_year) - 2023) * 12 + month(k.month_year) - 3)::DOUBLE AS t
-    FROM keys k JOIN im ON k.client_id = im.client_id AND k.interest_id = im.interest_id AND im.total_months >= 6
+    SELECT im.client_id, im.interest_id, k.composition, ((year(k.month_year) - 2023) * 12 + month(k.month_year) - 3)::DOUBLE AS t
+    FROM im LEFT JOIN keys k ON k.client_id = im.client_id AND k.interest_id = im.interest_id
+    WHERE im.total_months >= 6
 )
-SELECT client_id, interest_id, count(*)::BIGINT AS n_points, avg(composition) AS mean_composition,
-       CASE WHEN count(*) >= 2 THEN covar_pop(t, composition) / nullif(var_pop(t), 0) END AS slope
+SELECT client_id, interest_id, count(composition)::BIGINT AS n_points, avg(composition) AS mean_composition,
+       CASE WHEN count(composition) >= 2 THEN covar_pop(t, composition) / nullif(var_pop(t), 0) END AS slope
 FROM pts GROUP BY ALL

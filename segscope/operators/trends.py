@@ -64,10 +64,14 @@ def _trend_points(dated: DataFrame, min_periods: int) -> DataFrame:
 
 
 def composition_trend_slope(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
-    """Least-squares slope of each established interest's monthly composition, per month."""
-    pts = _trend_points(dated, min_periods)
+    """Least-squares slope of each established interest's monthly composition, per month.
+
+    An interest without any composition has ``n_points`` 0 and null measures.
+    """
+    pts = established_keys(dated, min_periods).select("client_id", "interest_id").join(
+        _trend_points(dated, min_periods), ["client_id", "interest_id"], "left")
     agg = pts.groupBy("client_id", "interest_id").agg(
-        F.count(F.lit(1)).alias("n_points"),
+        F.count("composition").alias("n_points"),
         F.avg("composition").alias("mean_composition"),
         F.covar_pop("t", "composition").alias("_cov"),
         F.var_pop("t").alias("_var"),
@@ -80,20 +84,21 @@ def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_
     """Next month's composition per client and established interest, from a linear trend.
 
     The forecast is the least-squares line of the interest's monthly values
-    evaluated one month after its last observed month, floored at 0.  With a
+    evaluated one month after the client's latest month, floored at 0.  With a
     single point it is that point.  ``fading`` flags forecasts below
     ``fade_ratio`` times the last observed value.
     """
     pts = _trend_points(dated, min_periods)
     agg = pts.groupBy("client_id", "interest_id").agg(
         F.count(F.lit(1)).alias("n_points"),
-        F.max("t").alias("_t_last"),
         F.max("month_year").alias("last_month"),
         F.max_by("composition", "t").alias("last_composition"),
         F.regr_slope("composition", "t").alias("slope"),
         F.regr_intercept("composition", "t").alias("_b"),
     )
-    line = F.col("_b") + F.col("slope") * (F.col("_t_last") + 1)
+    latest = dated.groupBy("client_id").agg(F.max("month_year").alias("latest"))
+    agg = agg.join(latest, "client_id").withColumn("forecast_month", F.add_months("latest", 1))
+    line = F.col("_b") + F.col("slope") * (month_index("forecast_month") - month_index(F.lit(TREND_ORIGIN).cast("date")))
     forecast = F.greatest(F.lit(0.0), F.coalesce(line, F.col("last_composition")))
     return agg.select(
         "client_id",
@@ -101,7 +106,7 @@ def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_
         "n_points",
         "last_month",
         "last_composition",
-        F.add_months("last_month", 1).alias("forecast_month"),
+        "forecast_month",
         forecast.alias("forecast_composition"),
         "slope",
         (forecast < F.col("last_composition") * F.lit(fade_ratio)).alias("fading"),

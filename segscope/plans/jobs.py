@@ -51,7 +51,12 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_clean(store: ReportStore) -> DataFrame:
-    """The written cleansed fact, in the delivered column order."""
+    """The latest merged fact, or the cleansed fact before any merge, in the delivered column order."""
+    version = _latest_version(store, "merged")
+    return store.read(f"merged/v={version}").select(*FACT_COLUMNS) if version else _read_cleansed(store)
+
+
+def _read_cleansed(store: ReportStore) -> DataFrame:
     df = store.spark.read.schema(CLEAN_METRICS).parquet(store.path(CLEAN))
     return df.select(*FACT_COLUMNS)
 
@@ -66,7 +71,8 @@ def cleanse(store: ReportStore, raw: DataFrame) -> DataFrame:
     store.ensure(BACKUP, lambda: cleansing.rebuild_period(raw))
     store.ensure("period_counts", lambda: cleansing.period_counts(raw))
     store.ensure("null_profile", lambda: cleansing.null_profile(raw))
-    store.ensure(CLEAN, lambda: cleansing.drop_undated(store.read(BACKUP)), partition_by=["month_year"])
+    if not store.is_complete(CLEAN):
+        store.write(CLEAN, cleansing.drop_undated(store.read(BACKUP)), partition_by=["month_year"])
     return read_clean(store)
 
 
@@ -110,7 +116,7 @@ def run_stages(store: ReportStore, raw: DataFrame, interest_map: DataFrame) -> D
     segment_report(store, dated, interest_map)
     index_report(store, dated, interest_map)
     counts = [
-        store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        (_read_cleansed(store) if name == CLEAN else store.read(name)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         for name in ALL_REPORTS
     ]
     out = counts[0]
@@ -192,17 +198,19 @@ def merge_revisions(store: ReportStore, base: DataFrame, new_revisions: DataFram
     applied so far.  A run adds the revisions not applied yet and rebuilds
     the merged fact from ``base`` and *all* applied revisions, so batches
     may arrive in any order, and a rerun with nothing new changes nothing.
+    Revisions are stored before they are merged: after a stop in between, the
+    next run merges them together with its own.
     """
     version = _latest_version(store, "applied_revisions")
     applied = store.read(f"applied_revisions/v={version}") if version else None
     fresh = new_revisions if applied is None else new_revisions.join(
         applied.select("revision_id"), "revision_id", "left_anti"
     )
-    if version and fresh.isEmpty():
+    if version and store.is_complete(f"merged/v={version}") and fresh.isEmpty():
         return store.read(f"merged/v={version}").select(*FACT_COLUMNS)
     nxt = version + 1
     everything = fresh if applied is None else applied.unionByName(fresh)
-    store.ensure(f"applied_revisions/v={nxt}", lambda: everything.dropDuplicates(["revision_id"]))
+    store.write(f"applied_revisions/v={nxt}", everything.dropDuplicates(["revision_id"]))
     merged = store.ensure(
         f"merged/v={nxt}",
         lambda: revisions.merge_metric_revisions(base, store.read(f"applied_revisions/v={nxt}")),
@@ -211,8 +219,9 @@ def merge_revisions(store: ReportStore, base: DataFrame, new_revisions: DataFram
 
 
 def _latest_version(store: ReportStore, name: str) -> int:
+    """The highest complete version; a stopped merge leaves a gap of one in ``merged``."""
     v = 0
-    while store.is_complete(f"{name}/v={v + 1}") and store.is_complete(f"merged/v={v + 1}"):
+    while store.is_complete(f"{name}/v={v + 1}") or store.is_complete(f"{name}/v={v + 2}"):
         v += 1
     return v
 
@@ -220,8 +229,8 @@ def _latest_version(store: ReportStore, name: str) -> int:
 def merge_metric_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse the measures, then merge all restatements into the cleansed fact."""
     store = ReportStore(spark, out_dir or fresh_folder(spark, "revisions"))
-    base = cleanse(store, read_table(spark, data_dir, "interest_metrics"))
-    return merge_revisions(store, base, read_table(spark, data_dir, "metric_revisions"))
+    cleanse(store, read_table(spark, data_dir, "interest_metrics"))
+    return merge_revisions(store, _read_cleansed(store), read_table(spark, data_dir, "metric_revisions"))
 
 
 def merge_interest_versions(store: ReportStore, updates: DataFrame) -> DataFrame:

@@ -27,17 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, null_mark: str = NULL_MARK) -> DataFrame:
     """Read a CSV export of table ``name`` with its declared schema.
 
-    A header row is expected, the text ``\\N`` reads as null, spaces around
+    A header row is expected, the text ``null_mark`` reads as null (``\\N``; many
+    databases export ``NULL``), spaces around
     values are kept (names may be padded), and a malformed row fails the job
     instead of silently turning into nulls.
     """
     return (
         spark.read.schema(schema_of(name))
         .option("header", True)
-        .option("nullValue", NULL_MARK)
+        .option("nullValue", null_mark)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)

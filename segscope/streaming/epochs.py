@@ -1,12 +1,15 @@
-"""Epoch-numbered output folders for ``foreachBatch`` sinks."""
+"""Deliveries of a stream, appended batch by batch and read back as one table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segscope.sources.store import path_exists
+from segscope.operators.events import dedupe_events
+from segscope.sources import stream_table
+from segscope.sources.schemas import INTEREST_EVENTS
 
 
 class EpochTable:
@@ -14,54 +17,40 @@ class EpochTable:
 
     ``write`` overwrites the folder of its epoch, so a replayed epoch
     replaces its own earlier partial output instead of adding to it.
-    ``read`` returns the rows of all committed epochs, optionally only those
-    before a given epoch.
+    ``read`` returns the rows of all epochs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.partition_by = partition_by or []
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/epoch={epoch}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full).drop("epoch")
-        # Data columns come from the declared schema; partition values are typed on discovery.
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        if "epoch" not in df.columns:
-            return self.spark.createDataFrame([], full).drop("epoch")
-        if before is not None:
-            df = df.where(F.col("epoch") < before)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-
-def high_water(progress: EpochTable, before: int | None = None):
-    """The latest ``received_ts`` seen by committed epochs, or None before any."""
-    return progress.read(before).agg(F.max("high_water")).first()[0]
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.root)
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("high_water", T.TimestampType())])
 
-SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
+def store_deliveries(
+    spark: SparkSession,
+    events_path: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Append the event stream to a table in ``out_dir``; return all deliveries stored so far.
 
-
-def new_first_deliveries(batch: DataFrame, seen: EpochTable, epoch: int) -> DataFrame:
-    """First deliveries in a micro-batch of events whose id no earlier epoch has seen.
-
-    Events arrive in delivery order, so the first epoch holding an id holds
-    its first delivery; within the batch the earliest copy wins.
+    A batch only drops copies within itself and never reads earlier ones, so its cost depends
+    on its own size alone. Which copy of an event came first is decided when the table is
+    read. Results therefore don't depend on batches, restarts or the order of files.
     """
-    from segscope.operators.events import dedupe_events
-
-    return dedupe_events(batch).join(seen.read(before=epoch), "event_id", "left_anti")
+    deliveries = EpochTable(spark, os.path.join(out_dir, "deliveries"), INTEREST_EVENTS)
+    deliveries.write(spark.createDataFrame([], INTEREST_EVENTS), -1)  # so that there is a table before any batch
+    stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
+    run_stream(stream, lambda batch, epoch: deliveries.write(dedupe_events(batch), epoch),
+               os.path.join(out_dir, "_checkpoint"), available_now)
+    return deliveries.read()
 
 
 def run_stream(stream: DataFrame, process, checkpoint: str, available_now: bool = True):

@@ -1,27 +1,22 @@
-"""Streaming ingest: drop repeated deliveries, quarantine unusable rows, append clean events.
-
-Rows lacking a customer or an interest are quarantined; the rest are clean.
-Per micro-batch and per table, copies of an event collapse to the one
-received first (an aggregate, exact within the batch).  A copy is then
-dropped only if an earlier epoch already stored a copy of the same id
-received strictly before it; a copy that arrives late in the feed but was
-received earlier is still stored.  Reading the tables takes the first copy
-per id across epochs, so the result does not depend on the order in which
-files reach the stream, and each epoch stores only copies that could still
-be the first.
+"""Streaming ingest: drop repeated deliveries, quarantine unusable rows, publish clean events.
+
+Rows lacking a customer or an interest are quarantined; the rest are clean. Each batch
+appends its deliveries. Once the input is drained, the clean and the quarantined events are
+written as tables with one row per event: the copy received first.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.operators.events import dedupe_events
-from segscope.sources import stream_table
 from segscope.sources.schemas import INTEREST_EVENTS
 from segscope.streaming.epochs import EpochTable, run_stream
+from segscope.sources import stream_table
 
 
 def ingest_events(
@@ -29,23 +24,28 @@ def ingest_events(
     events_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Run the ingest from ``events_path`` into ``out_dir``; returns (clean, quarantine) tables."""
-    clean = EpochTable(spark, os.path.join(out_dir, "clean"), INTEREST_EVENTS)
-    quarantine = EpochTable(spark, os.path.join(out_dir, "quarantine"), INTEREST_EVENTS)
+) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest from ``events_path`` into ``out_dir``; returns the (clean, quarantine) tables.
+
+    Every run publishes both tables in a new folder under ``out_dir``; earlier ones stay.
+    """
+    usable = F.col("customer_id").isNotNull() & F.col("interest_id").isNotNull()
+    parts = {"clean": usable, "quarantine": ~usable}
+    stored = {name: EpochTable(spark, os.path.join(out_dir, "deliveries", name), INTEREST_EVENTS) for name in parts}
+    for table in stored.values():
+        table.write(spark.createDataFrame([], INTEREST_EVENTS), -1)  # so that there is a table before any batch
 
     def process(batch: DataFrame, epoch: int) -> None:
-        usable = F.col("customer_id").isNotNull() & F.col("interest_id").isNotNull()
-        for table, rows in ((clean, batch.where(usable)), (quarantine, batch.where(~usable))):
-            stored = table.read(before=epoch).select("event_id", "received_ts").alias("s")
-            fresh = dedupe_events(rows).alias("f")
-            beaten = (F.col("f.event_id") == F.col("s.event_id")) & (F.col("s.received_ts") < F.col("f.received_ts"))
-            table.write(fresh.join(stored, beaten, "left_anti"), epoch)
+        for name, rows in parts.items():
+            stored[name].write(dedupe_events(batch.where(rows)), epoch)
 
     stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
-    run_stream(stream, process, os.path.join(out_dir, "_checkpoint"), available_now)
-    return dedupe_events(clean.read()), dedupe_events(quarantine.read())
+    run_stream(stream, process, os.path.join(out_dir, "_checkpoint"))
+    published = os.path.join(out_dir, "published", uuid.uuid4().hex)
+    for name, table in stored.items():
+        dedupe_events(table.read()).write.parquet(os.path.join(published, name))
+    clean, quarantine = (spark.read.schema(INTEREST_EVENTS).parquet(os.path.join(published, name)) for name in parts)
+    return clean, quarantine
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

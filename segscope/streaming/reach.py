@@ -4,56 +4,24 @@ A month *closes* seven days after it ends.  An event is taken at its first
 delivery; it counts when that delivery has a customer and an interest,
 happened inside the analysed months, and was received no later than its
 month's close.  The rule is per event, so it does not depend on how the
-stream is cut into batches.  Ids already seen are kept in a ``seen`` table
-so a later copy never counts.
-
-Each epoch appends the batch's distinct listed touches, partitioned by
-month, and records the latest ``received_ts`` seen.  Once that high-water
-mark passes a month's close, the month's reach is aggregated from its touch
-partitions and written as final, exactly once.
+stream is cut into batches or ordered: each batch
+only appends its deliveries, and the reach is counted from all of them when it
+is read. After its close a month changes only if a delivery from before the
+close reaches the stream late.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from segscope.functions import utc_month_end
-from segscope.operators.events import customer_lists, in_analysed_months, list_sizes
-from segscope.sources import read_table, stream_table, table_path
-from segscope.streaming.epochs import (
-    PROGRESS_SCHEMA,
-    SEEN_SCHEMA,
-    EpochTable,
-    high_water,
-    new_first_deliveries,
-    run_stream,
-)
+from segscope.operators.events import customer_lists, dedupe_events, in_analysed_months, list_sizes
+from segscope.sources import read_table, table_path
+from segscope.streaming.epochs import store_deliveries
 
 ALLOWANCE_DAYS = 7
 
-TOUCH_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("interest_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("month_year", T.DateType()),
-    ]
-)
-
-REACH_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("interest_id", T.LongType()),
-        T.StructField("month_year", T.DateType()),
-        T.StructField("reach", T.LongType()),
-        T.StructField("composition", T.DoubleType()),
-    ]
-)
-
 
 def _close(month: F.Column) -> F.Column:
     return utc_month_end(month) + F.expr(f"INTERVAL {ALLOWANCE_DAYS} DAYS")
@@ -80,39 +48,12 @@ def monthly_reach_stream(
 ) -> DataFrame:
     """Run the incremental reach from ``events_path`` into ``out_dir``.
 
-    Returns the final rows of every closed month together with the current
-    rows of months still open when the input ran out.
+    Returns the reach of closed months and, as it stands, of months still open.
     """
-    touches = EpochTable(spark, os.path.join(out_dir, "touches"), TOUCH_SCHEMA, ["month_year"])
-    final = EpochTable(spark, os.path.join(out_dir, "final"), REACH_SCHEMA)
-    progress = EpochTable(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA)
-    seen = EpochTable(spark, os.path.join(out_dir, "seen"), SEEN_SCHEMA)
-    lists = customer_lists(audience)
-    sizes = list_sizes(audience)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        first = new_first_deliveries(batch, seen, epoch).persist()
-        seen.write(first.select("event_id"), epoch)
-        ev = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
-        new = ev.select("client_id", "interest_id", "customer_id", "month_year").distinct()
-        touches.write(new.join(lists, ["client_id", "customer_id"], "left_semi"), epoch)
-        first.unpersist()
-        before = high_water(progress, before=epoch)
-        batch_high = batch.agg(F.max("received_ts")).first()[0]
-        now = max([t for t in (before, batch_high) if t is not None], default=None)
-        progress.write(spark.createDataFrame([(now,)], PROGRESS_SCHEMA), epoch)
-        if now is None:
-            return
-        closing = touches.read(before=epoch + 1).where(_close(F.col("month_year")) < F.lit(now))
-        if before is not None:
-            closing = closing.where(_close(F.col("month_year")) >= F.lit(before))
-        final.write(_reach(closing, sizes), epoch)
-
-    stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
-    run_stream(stream, process, os.path.join(out_dir, "_checkpoint"), available_now)
-    done = final.read()
-    still_open = touches.read().join(done.select("month_year").distinct(), "month_year", "left_anti")
-    return done.unionByName(_reach(still_open, sizes))
+    first = dedupe_events(store_deliveries(spark, events_path, out_dir, max_files_per_trigger, available_now))
+    counted = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
+    touches = counted.select("client_id", "interest_id", "customer_id", "month_year")
+    return _reach(touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi"), list_sizes(audience))
 
 
 def stream_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,54 +2,23 @@
 
 Windows are UTC hours of ``event_ts``.  An event is taken at its first
 delivery and counts when that delivery arrives at most one hour after its
-window ends; ids already seen are kept in a ``seen`` table so later copies
-never count.  Each epoch appends the accepted (event, client, channel, window) rows,
-partitioned by window day, and records the latest ``received_ts`` seen; a
-window is written as final once that high-water mark passes its close.
+window ends. Each batch only appends its deliveries; the counts are made from
+all of them when they are read, so they don't depend on batches or file order.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from segscope.functions import clean_source, utc_date
-from segscope.sources import stream_table, table_path
-from segscope.streaming.epochs import (
-    PROGRESS_SCHEMA,
-    SEEN_SCHEMA,
-    EpochTable,
-    high_water,
-    new_first_deliveries,
-    run_stream,
-)
+
+from segscope.functions import clean_source
+from segscope.operators.events import dedupe_events
+from segscope.sources import table_path
+from segscope.streaming.epochs import store_deliveries
 
 LATENESS_SECONDS = 3600
 WINDOW_SECONDS = 3600
 
-ACCEPTED_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("client_id", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_day", T.DateType()),
-    ]
-)
-
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
-
 
 def _window_start(ts: F.Column) -> F.Column:
     secs = F.unix_seconds(ts)
@@ -61,7 +30,6 @@ def _close(window_start: F.Column) -> F.Column:
 
 
 def _counts(accepted: DataFrame) -> DataFrame:
-    # Each event id is accepted once across all epochs, so a plain count is exact.
     return accepted.groupBy("client_id", "source", "window_start").agg(F.count(F.lit(1)).alias("events")).select(
         "client_id",
         "source",
@@ -78,44 +46,12 @@ def source_counts_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Run the hourly counts from ``events_path`` into ``out_dir``; return final and still-open windows."""
-    accepted = EpochTable(spark, os.path.join(out_dir, "accepted"), ACCEPTED_SCHEMA, ["window_day"])
-    final = EpochTable(spark, os.path.join(out_dir, "final"), COUNT_SCHEMA)
-    progress = EpochTable(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA)
-    seen = EpochTable(spark, os.path.join(out_dir, "seen"), SEEN_SCHEMA)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        first = new_first_deliveries(batch, seen, epoch).persist()
-        seen.write(first.select("event_id"), epoch)
-        start = _window_start(F.col("event_ts"))
-        rows = first.select(
-            "event_id",
-            "client_id",
-            clean_source("source").alias("source"),
-            start.alias("window_start"),
-            utc_date(start).alias("window_day"),
-            "received_ts",
-        ).where(F.col("received_ts") <= _close(F.col("window_start")))
-        accepted.write(rows.drop("received_ts"), epoch)
-        first.unpersist()
-        before = high_water(progress, before=epoch)
-        batch_high = batch.agg(F.max("received_ts")).first()[0]
-        now = max([t for t in (before, batch_high) if t is not None], default=None)
-        progress.write(spark.createDataFrame([(now,)], PROGRESS_SCHEMA), epoch)
-        if now is None:
-            return
-        closing = accepted.read(before=epoch + 1).where(_close(F.col("window_start")) < F.lit(now))
-        if before is not None:
-            closing = closing.where(_close(F.col("window_start")) >= F.lit(before))
-        final.write(_counts(closing), epoch)
-
-    stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
-    run_stream(stream, process, os.path.join(out_dir, "_checkpoint"), available_now)
-    done = final.read()
-    still_open = accepted.read().join(
-        done.select("client_id", "source", "window_start"), ["client_id", "source", "window_start"], "left_anti"
+    """Run the hourly counts from ``events_path`` into ``out_dir``, closed and still open windows alike."""
+    first = dedupe_events(store_deliveries(spark, events_path, out_dir, max_files_per_trigger, available_now))
+    rows = first.select(
+        "client_id", clean_source("source").alias("source"), _window_start(F.col("event_ts")).alias("window_start"), "received_ts"
     )
-    return done.unionByName(_counts(still_open))
+    return _counts(rows.where(F.col("received_ts") <= _close(F.col("window_start"))))
 
 
 def stream_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,10 @@ def test_trend_slope_and_forecast_match_least_squares(spark):
         if len(t) >= 2:
             b, a = np.polyfit(t, y, 1)
             assert np.isclose(slope.loc[(client, iid), "slope"], b)
-            assert np.isclose(row.forecast_composition, max(0.0, a + b * (t.max() + 1)))
+            following = (row.forecast_month.year - 2023) * 12 + row.forecast_month.month - 3
+            assert np.isclose(row.forecast_composition, max(0.0, a + b * following))
+    latest = dated.groupBy("client_id").agg(F.add_months(F.max("month_year"), 1).alias("m")).toPandas()
+    assert dict(zip(latest.client_id, latest.m)).items() >= dict(zip(fc.index.get_level_values(0), fc.forecast_month)).items()
 
 
 def test_dropout_model_beats_chance_on_held_out_month(spark):

@@ -83,3 +83,29 @@ def test_csv_round_trip(spark):
         path = os.path.join(tempfile.mkdtemp(prefix="csv-"), name)
         write_csv_table(df, path)
         assert _rows(read_csv_table(spark, path, name)) == _rows(df)
+
+
+def test_revisions_stored_before_a_stop_are_merged_by_the_next_run(spark):
+    folder = data_dir("odd")
+    base = cleansing.dated_rows(read_table(spark, folder, "interest_metrics"))
+    revs = read_table(spark, folder, "metric_revisions")
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="revisions-"))
+    early = revs.where("revision_id % 2 = 0")
+    store.write("applied_revisions/v=1", early.dropDuplicates(["revision_id"]))
+    jobs.merge_revisions(store, base, revs.where("revision_id % 2 = 1"))
+    assert _rows(jobs.read_clean(store)) == _rows(revisions.merge_metric_revisions(base, revs))
+
+
+def test_stages_run_on_a_table_without_dated_rows(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "interest_metrics").where("month is null")
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="stages-"))
+    counts = dict(_counts(jobs.run_stages(store, raw, read_table(spark, data_dir("sf0.001"), "interest_map"))))
+    assert len(counts) == 16 and counts["cleanse_interest_metrics"] == 0
+
+
+def test_csv_export_that_spells_null_in_capitals(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export.csv")
+    rows = read_table(spark, data_dir("sf0.001"), "interest_metrics").limit(3)
+    with open(path, "w") as f:
+        f.write(",".join(rows.columns) + "\n" + ",".join(["NULL"] * len(rows.columns)) + "\n")
+    assert [tuple(r) for r in read_csv_table(spark, path, "interest_metrics", null_mark="NULL").collect()] == [(None,) * len(rows.columns)]

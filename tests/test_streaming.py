@@ -92,3 +92,15 @@ def test_source_counts_over_many_batches(spark):
     _split_events(src, 4)
     result = source_counts_stream(spark, src, out, max_files_per_trigger=1)
     assert_same(result, duck_for(data_dir(FOLDER)), load("stream_source_counts"))
+
+
+def test_counts_and_reach_do_not_depend_on_batches_or_file_order(spark):
+    audience = read_table(spark, data_dir("odd"), "client_audience")
+    con = duck_for(data_dir("odd"))
+    for parts, newest_first in ((1, False), (4, False), (6, True)):
+        src = tempfile.mkdtemp(prefix="events-")
+        _split_events(src, parts, newest_first=newest_first, folder="odd")
+        reach = monthly_reach_stream(spark, src, audience, tempfile.mkdtemp(prefix="reach-"), max_files_per_trigger=1)
+        assert_same(reach, con, load("stream_monthly_reach"))
+        counts = source_counts_stream(spark, src, tempfile.mkdtemp(prefix="counts-"), max_files_per_trigger=1)
+        assert_same(counts, con, load("stream_source_counts"))
