@@ -53,11 +53,6 @@ def enrich_with_map(spark: SparkSession, data_dir: str, interest_id: int | None
     return quality.enrich_with_map(inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir), interest_id)
 
 
-def enrich(spark: SparkSession, data_dir: str, interest_id: int | None = None) -> DataFrame:
-    """The dated fact with every map column attached, one row per stored map row of its id; unmapped rows dropped."""
-    return enrich_with_map(spark, data_dir, interest_id)
-
-
 def rows_before_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, dated rows whose month starts before the interest was created."""
     return quality.rows_before_creation(inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir))

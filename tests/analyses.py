@@ -7,7 +7,6 @@ ANALYSES = {
     "rebuild_period": cleansing.rebuild_period,
     "drop_null_periods": cleansing.drop_null_periods,
     "snapshot": jobs.snapshot,
-    "enrich": cleansing.enrich,
     "period_counts": cleansing.period_counts,
     "null_profile": cleansing.null_profile,
     "null_budget": cleansing.null_budget,
