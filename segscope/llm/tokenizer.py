@@ -16,6 +16,8 @@ import tiktoken
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's one control token, in texts as well.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: Different words kept in memory, and the longest of them.
 REMEMBERED, LONGEST = 400_000, 40
 
@@ -27,8 +29,8 @@ class WordTokenizer(dict):
     """Token ids of words after a space, as little-endian 16-bit numbers, filled in as words turn up.
 
     ``folder`` holds ``byte_bpe_50k.tiktoken``, the vocabulary of ``byte_bpe_50k.json`` as
-    ranks; by default it is the folder that ``TOKENIZER_DIR`` names. Control strings in a text
-    are ordinary text.
+    ranks; by default it is the folder that ``TOKENIZER_DIR`` names. ``END_OF_TEXT`` in a text
+    is one token; other control strings are ordinary text.
     """
 
     def __init__(self, folder: str | None = None):
@@ -46,9 +48,13 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
+        end = array("H", [END_OF_TEXT_ID]).tobytes()
+        return np.frombuffer(end.join(map(self._encode_plain, text.split(END_OF_TEXT))), "<u2")
+
+    def _encode_plain(self, text: str) -> bytes:
         words = _WORD_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         first = array("H", self._encode(words[0])).tobytes()
-        return np.frombuffer(first + b"".join(map(self.__getitem__, words[1:])), "<u2")
+        return first + b"".join(map(self.__getitem__, words[1:]))
 
 
 _loaded: dict[str | None, WordTokenizer] = {}
