@@ -44,6 +44,21 @@ def top_per_period(dated: DataFrame, interest_map: DataFrame, n: int = TOP_N) ->
     )
 
 
+def top_list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Interests that enter, leave or move in the monthly top lists (rows of ``top_per_period``).
+
+    An interest's rank is its smallest in that list; one with equal ranks has no row.
+    """
+    key = ["client_id", "month_year", "interest_id"]
+    none = F.lit(None).cast("int")
+    both = before.select(*key, "interest_name", F.col("rnk").alias("rank_before"), none.alias("rank_after")).unionByName(
+        after.select(*key, "interest_name", none.alias("rank_before"), F.col("rnk").alias("rank_after")))
+    ranks = both.groupBy(*key).agg(
+        F.max("interest_name").alias("interest_name"), F.min("rank_before").alias("rank_before"), F.min("rank_after").alias("rank_after"))
+    change = F.when(F.col("rank_before").isNull(), "entered").when(F.col("rank_after").isNull(), "left").otherwise("moved")
+    return ranks.where(~F.col("rank_before").eqNullSafe(F.col("rank_after"))).withColumn("change", change)
+
+
 def most_frequent_in_top(top_rows: DataFrame, k: int = 1) -> DataFrame:
     """Interests appearing most often in a client's monthly top lists, with ties."""
     freq = top_rows.groupBy("client_id", "interest_id", "interest_name").agg(F.count(F.lit(1)).alias("frequency"))

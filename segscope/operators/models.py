@@ -35,12 +35,14 @@ def presence_panel(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
 
     Columns are the features known at that month and ``label``: 1 when the
     interest is present in the client's next observed month, null for the
-    client's latest month.  The panel grows with interests x observed months,
+    client's latest month.  An interest is present when it has a dated row,
+    also one whose measures are null.  The panel grows with interests x observed months,
     not with rows.
     """
     # One aggregate per (client, interest, month) feeds every branch below, so the fact is read once.
     cells = dated.groupBy("client_id", "interest_id", "month_year").agg(
-        F.max("composition").alias("composition"), F.max("percentile_ranking").alias("percentile")
+        F.max("composition").alias("composition"), F.max("percentile_ranking").alias("percentile"),
+        F.count(F.lit(1)).alias("rows"),
     )
     months = cells.select("client_id", "month_year").distinct()
     nxt = Window.partitionBy("client_id").orderBy("month_year")
@@ -56,7 +58,7 @@ def presence_panel(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFram
     grid = established.join(months, "client_id").where(F.col("month_year") >= F.col("first_month"))
     panel = grid.join(values, ["client_id", "interest_id", "month_year"], "left")
     w = Window.partitionBy("client_id", "interest_id").orderBy("month_year")
-    present = F.col("composition").isNotNull() | F.col("percentile").isNotNull()
+    present = F.col("rows").isNotNull()
     panel = panel.withColumn("present", F.when(present, 1.0).otherwise(0.0))
     last_seen = F.last(F.when(present, F.col("month_year")), ignorenulls=True).over(w)
     panel = panel.select(
@@ -95,16 +97,22 @@ def fit_dropout_model(panel: DataFrame):
     return _dropout_pipeline().fit(panel.where(F.col("label").isNotNull()))
 
 
-def dropout_holdout_auc(dated: DataFrame, min_periods: int = MIN_PERIODS) -> float:
-    """Area under ROC on each client's latest labelled month, training on earlier months only."""
+def dropout_holdout_auc(dated: DataFrame, min_periods: int = MIN_PERIODS) -> tuple[float, float]:
+    """Area under ROC on each client's latest labelled month, training on earlier months only.
+
+    The second value is that of the plain guess that an interest stays as it is now.
+    """
     panel = cut_lineage(presence_panel(dated, min_periods).where(F.col("label").isNotNull()))
     last = panel.groupBy("client_id").agg(F.max("month_year").alias("_last"))
     panel = panel.join(last, "client_id")
     train = panel.where(F.col("month_year") < F.col("_last"))
     test = panel.where(F.col("month_year") == F.col("_last"))
     model = _dropout_pipeline().fit(train)
-    scored = model.transform(test)
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    scored = cut_lineage(model.transform(test).select("label", "present", "rawPrediction"))
+    model_auc, present_auc = (
+        BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=c).evaluate(scored) for c in ("rawPrediction", "present")
+    )
+    return model_auc, present_auc
 
 
 def interest_dropout_model(dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS,

@@ -161,34 +161,35 @@ def interest_lifecycle_stage(
     )
 
 
-def composition_anomalies(dated: DataFrame, min_points: int = 4, z: float = 3.0) -> DataFrame:
-    """Months whose composition departs from the interest's own linear trend.
-
-    Per client and interest with at least ``min_points`` monthly values, the
-    least-squares line is fitted over all of them; a month is flagged when its
-    residual exceeds ``z`` sample standard deviations of the residuals.  The
-    fit and the spread are window aggregates over one (client, interest), so
-    no extra join is needed.
+def composition_anomalies(dated: DataFrame, min_points: int = 4, z: float = 3.0, least_spread: float = 0.01) -> DataFrame:
+    """Months whose composition departs from the trend of the interest's other months.
+
+    Per client and interest with at least ``min_points`` monthly values, each month is
+    judged against the least-squares line and the spread of all months but itself, so an
+    error can't hide in its own fit. ``expected`` is that line's value and ``residual`` the
+    distance from it. ``z_score`` is the distance in spreads, turned from the t distribution
+    of so few points into a normal score: a short history needs a larger departure. Spreads
+    count as at least ``least_spread`` of the expected value. Months beyond ``z`` are returned.
     """
-    keys = composition_keys(dated)
-    t = (month_index("month_year") - month_index(F.lit(TREND_ORIGIN).cast("date"))).cast("double")
     whole = Window.partitionBy("client_id", "interest_id")
-    fitted = keys.withColumn("t", t).select(
-        "client_id",
-        "interest_id",
-        "month_year",
-        "composition",
-        "t",
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.regr_slope("composition", "t").over(whole).alias("_b"),
-        F.regr_intercept("composition", "t").over(whole).alias("_a"),
-    )
-    expected = F.col("_a") + F.col("_b") * F.col("t")
-    resid = fitted.where(F.col("_n") >= min_points).withColumn("expected", expected).withColumn(
-        "residual", F.col("composition") - F.col("expected")
-    )
-    resid = resid.withColumn("_sd", F.stddev_samp("residual").over(whole))
-    scored = resid.withColumn("z_score", ratio("residual", "_sd"))
-    return scored.where(F.abs(F.col("z_score")) > z).select(
+    t = (month_index("month_year") - month_index(F.lit(TREND_ORIGIN).cast("date"))).cast("double")
+    fitted = composition_keys(dated).withColumn("t", t).select(
+        "*",
+        F.count(F.lit(1)).over(whole).alias("n"),
+        (F.col("t") - F.avg("t").over(whole)).alias("from_mean"),
+        (F.var_pop("t").over(whole) * F.count(F.lit(1)).over(whole)).alias("t_squares"),
+        (F.col("composition") - F.regr_intercept("composition", "t").over(whole)
+         - F.regr_slope("composition", "t").over(whole) * F.col("t")).alias("error"),
+    ).where(F.col("n") >= max(min_points, 4))
+    # The share of a month in its own fitted value; without it, the error grows by 1 / free.
+    free = 1 - 1 / F.col("n") - F.col("from_mean") * F.col("from_mean") / F.col("t_squares")
+    judged = fitted.withColumn("free", free).withColumn("residual", F.col("error") / F.col("free")).withColumn(
+        "expected", F.col("composition") - F.col("residual"))
+    freedom = F.col("n") - 3
+    others = F.sum(F.col("error") * F.col("error")).over(whole) - F.col("error") * F.col("residual")
+    spread = F.greatest(F.sqrt(F.greatest(others, F.lit(0.0)) / freedom), F.abs("expected") * least_spread, F.lit(1e-9))
+    distance = F.col("residual") * F.sqrt("free") / spread
+    normal = F.sqrt(freedom * F.log1p(distance * distance / freedom)) * (8 * freedom + 1) / (8 * freedom + 3)
+    return judged.withColumn("z_score", F.signum("residual") * normal).where(F.abs("z_score") > z).select(
         "client_id", "interest_id", "month_year", "composition", "expected", "residual", "z_score"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segscope.operators import approx, events
+from segscope.operators import approx, engagement, events
 from segscope.plans import inputs
 
 
@@ -58,3 +58,15 @@ def approx_composition_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_interests_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_interests_by_events(inputs.events(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.customer_retention_cohorts(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))
+
+
+def engagement_decline_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.engagement_decline_drivers(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))
+
+
+def late_event_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.late_event_restatements(inputs.events(spark, data_dir), inputs.audience(spark, data_dir))

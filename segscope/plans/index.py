@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segscope.operators import index, rankings
+from segscope.operators.revisions import merge_metric_revisions
 from segscope.plans import inputs
 
 
@@ -46,3 +47,10 @@ def derive_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.ranking_consistency_check(inputs.dated(spark, data_dir))
+
+
+def restatement_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all restatements change in the monthly top-ten lists."""
+    dated, imap = inputs.dated(spark, data_dir), inputs.interest_map(spark, data_dir)
+    merged = merge_metric_revisions(dated, inputs.revisions(spark, data_dir))
+    return index.top_list_changes(index.top_per_period(dated, imap), index.top_per_period(merged, imap))

@@ -1,9 +1,9 @@
 """Batch jobs that write reports: cleansing, the four stages and the full run.
 
 Each job writes into a ``ReportStore`` folder.  A report is complete once
-Spark has committed it (``_SUCCESS``); a rerun into the same folder keeps
-complete reports and rewrites the rest, so a job stopped at any point
-finishes on the next run with every report written exactly once.
+Spark has committed it (``_SUCCESS``); a rerun over the same input rows into
+the same folder keeps complete reports and writes the rest, so a job stopped
+at any point finishes on the next run.  Changed inputs get new reports.
 
 Later stages read the cleansed fact back from its written table, which cuts
 the lineage of every report to one scan of that table.
@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.operators import cleansing, coverage, dimension, events, index, quality, revisions, segments
-from segscope.sources import ReportStore, read_table, work_root
+from segscope.operators import cleansing, coverage, dimension, engagement, events, index, quality, revisions, segments
+from segscope.sources import ReportStore, fingerprint, read_table, work_root
 from segscope.sources.schemas import CLEAN_METRICS, FACT_COLUMNS
 
 CLEAN = "cleanse_interest_metrics"
@@ -50,6 +50,11 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "segscope", job, uuid.uuid4().hex)
 
 
+def report_store(spark: SparkSession, job: str, out_dir: str | None, *inputs: DataFrame) -> ReportStore:
+    """Where a job over ``inputs`` writes: a new folder, or ``out_dir`` with what it has for the same rows."""
+    return ReportStore(spark, out_dir, fingerprint(*inputs)) if out_dir else ReportStore(spark, fresh_folder(spark, job))
+
+
 def read_clean(store: ReportStore) -> DataFrame:
     """The latest merged fact, or the cleansed fact before any merge, in the delivered column order."""
     version = _latest_version(store, "merged")
@@ -57,8 +62,7 @@ def read_clean(store: ReportStore) -> DataFrame:
 
 
 def _read_cleansed(store: ReportStore) -> DataFrame:
-    df = store.spark.read.schema(CLEAN_METRICS).parquet(store.path(CLEAN))
-    return df.select(*FACT_COLUMNS)
+    return store.read(CLEAN, CLEAN_METRICS).select(*FACT_COLUMNS)
 
 
 def cleanse(store: ReportStore, raw: DataFrame) -> DataFrame:
@@ -116,7 +120,8 @@ def run_stages(store: ReportStore, raw: DataFrame, interest_map: DataFrame) -> D
     segment_report(store, dated, interest_map)
     index_report(store, dated, interest_map)
     counts = [
-        (_read_cleansed(store) if name == CLEAN else store.read(name)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        store.read(name, CLEAN_METRICS if name == CLEAN else None).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows")
         for name in ALL_REPORTS
     ]
     out = counts[0]
@@ -174,21 +179,30 @@ def index_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every stage into ``out_dir`` (a new folder when omitted); rerunning resumes."""
-    store = ReportStore(spark, out_dir or fresh_folder(spark, "all_stages"))
+    """Run every stage into ``out_dir`` (a new folder when omitted); rerunning over the same rows resumes."""
     raw = read_table(spark, data_dir, "interest_metrics")
     imap = read_table(spark, data_dir, "interest_map")
-    return run_stages(store, raw, imap)
+    return run_stages(report_store(spark, "all_stages", out_dir, raw, imap), raw, imap)
 
 
 def build_metrics_from_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the monthly measure table from events and lists; write it partitioned by month."""
-    store = ReportStore(spark, out_dir or fresh_folder(spark, "metrics_from_events"))
     ev = read_table(spark, data_dir, "interest_events")
     aud = read_table(spark, data_dir, "client_audience")
+    store = report_store(spark, "metrics_from_events", out_dir, ev, aud)
     store.ensure("interest_metrics", lambda: events.build_metrics(ev, aud), partition_by=["month_year"])
-    schema = CLEAN_METRICS
-    return spark.read.schema(schema).parquet(store.path("interest_metrics")).select(*FACT_COLUMNS)
+    return store.read("interest_metrics", CLEAN_METRICS).select(*FACT_COLUMNS)
+
+
+def campaign_audience_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each client's target lists: listed customers who touched an interest worth showing."""
+    raw, imap = (read_table(spark, data_dir, name) for name in ("interest_metrics", "interest_map"))
+    ev, aud = (read_table(spark, data_dir, name) for name in ("interest_events", "client_audience"))
+    dated = cleansing.dated_rows(raw)
+    profile = segments.audience_profile(
+        segments.top_bottom_peaks(segments.peak_rows(dated, imap)), segments.best_average_rank(dated, imap))
+    store = report_store(spark, "campaign_audience", out_dir, raw, imap, ev, aud)
+    return store.ensure("campaign_audience", lambda: engagement.campaign_audience(profile, ev, aud))
 
 
 def merge_revisions(store: ReportStore, base: DataFrame, new_revisions: DataFrame) -> DataFrame:
@@ -198,6 +212,7 @@ def merge_revisions(store: ReportStore, base: DataFrame, new_revisions: DataFram
     applied so far.  A run adds the revisions not applied yet and rebuilds
     the merged fact from ``base`` and *all* applied revisions, so batches
     may arrive in any order, and a rerun with nothing new changes nothing.
+    Other rows in ``base`` than at the last merge are merged anew.
     Revisions are stored before they are merged: after a stop in between, the
     next run merges them together with its own.
     """
@@ -206,11 +221,14 @@ def merge_revisions(store: ReportStore, base: DataFrame, new_revisions: DataFram
     fresh = new_revisions if applied is None else new_revisions.join(
         applied.select("revision_id"), "revision_id", "left_anti"
     )
-    if version and store.is_complete(f"merged/v={version}") and fresh.isEmpty():
+    rows = fingerprint(base)
+    done = version and store.is_complete(f"merged/v={version}") and store.read(f"merged_from/v={version}").first()[0] == rows
+    if done and fresh.isEmpty():
         return store.read(f"merged/v={version}").select(*FACT_COLUMNS)
     nxt = version + 1
     everything = fresh if applied is None else applied.unionByName(fresh)
     store.write(f"applied_revisions/v={nxt}", everything.dropDuplicates(["revision_id"]))
+    store.write(f"merged_from/v={nxt}", store.spark.range(1).select(F.lit(rows).alias("rows")))
     merged = store.ensure(
         f"merged/v={nxt}",
         lambda: revisions.merge_metric_revisions(base, store.read(f"applied_revisions/v={nxt}")),
@@ -228,9 +246,11 @@ def _latest_version(store: ReportStore, name: str) -> int:
 
 def merge_metric_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse the measures, then merge all restatements into the cleansed fact."""
-    store = ReportStore(spark, out_dir or fresh_folder(spark, "revisions"))
-    cleanse(store, read_table(spark, data_dir, "interest_metrics"))
-    return merge_revisions(store, _read_cleansed(store), read_table(spark, data_dir, "metric_revisions"))
+    raw = read_table(spark, data_dir, "interest_metrics")
+    out_dir = out_dir or fresh_folder(spark, "revisions")
+    delivered = report_store(spark, "revisions", out_dir, raw)
+    cleanse(delivered, raw)
+    return merge_revisions(ReportStore(spark, out_dir), _read_cleansed(delivered), read_table(spark, data_dir, "metric_revisions"))
 
 
 def merge_interest_versions(store: ReportStore, updates: DataFrame) -> DataFrame:

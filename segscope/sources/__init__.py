@@ -8,7 +8,7 @@ from segscope.sources.tables import (
     table_path,
     stream_table,
 )
-from segscope.sources.store import ReportStore, cut_lineage, work_root
+from segscope.sources.store import ReportStore, cut_lineage, fingerprint, work_root
 
 __all__ = [
     "SCHEMAS",
@@ -21,4 +21,5 @@ __all__ = [
     "ReportStore",
     "work_root",
     "cut_lineage",
+    "fingerprint",
 ]

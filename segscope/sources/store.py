@@ -1,19 +1,22 @@
 """A folder of written reports that a rerun can resume.
 
-Each report is a Parquet directory ``<root>/<name>``.  Spark's file committer
-writes ``_SUCCESS`` only after every task's output is committed, so a report
-counts as complete exactly when that marker exists.  A job stopped half-way
-leaves no marker; the rerun overwrites that directory and skips the complete
-ones.  The root should sit on shared storage: by default it is derived from the
-session's ``spark.checkpoint.dir``.
+Each write of a report goes to a new Parquet folder ``<root>/<name>/<inputs>-<id>``, and
+nothing is ever overwritten or removed.  Spark's file committer writes ``_SUCCESS`` only
+after every task's output is committed, so a write counts exactly when that marker exists:
+what a stopped job leaves is never read, and the rerun writes that report again.  ``inputs``
+names the content that reports were made from, so changed inputs get new reports.  The root
+should sit on shared storage: by default it is derived from the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,47 +46,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder under the work root for one job over given inputs.
-
-    Reruns over the same inputs land in the same folder, which is what lets a
-    stopped job resume rather than start over.
-    """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:16]
-    return os.path.join(work_root(spark), "segscope", job, digest)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of all rows of some tables: the same for the same rows in any order."""
+    found = []
+    for table in tables:
+        row = F.xxhash64(*table.columns, *(F.col(c).isNull() for c in table.columns))
+        found.append(tuple(table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
 
 
 class ReportStore:
-    """Named Parquet reports under one root folder, written once each."""
+    """Named Parquet reports under one root folder, written once each for the same ``inputs``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, inputs: str = "all"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.inputs = inputs
 
     def path(self, name: str) -> str:
+        """The folder that holds all writes of report ``name``."""
         return f"{self.root}/{name}"
 
-    def _fs_exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
+    def _committed(self, name: str) -> str | None:
+        """The folder of the report's committed write, on whatever file system the root names."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        writes = sorted(status.getPath().getName() for status in files.listStatus(folder))
+        for write in writes:
+            if write.startswith(f"{self.inputs}-") and files.exists(folder.suffix(f"/{write}/_SUCCESS")):
+                return f"{self.path(name)}/{write}"
+        return None
 
     def is_complete(self, name: str) -> bool:
         """Whether report ``name`` was fully committed by an earlier write."""
-        return self._fs_exists(self.path(name) + "/_SUCCESS")
+        return self._committed(name) is not None
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Write report ``name``, replacing any partial output of a stopped run."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Write report ``name`` to a folder of its own.
+
+        Rows of a partitioned report are first brought together by partition, large
+        partitions in several tasks, so that files are few and of even size.
+        """
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.path(name)}/{self.inputs}-{uuid.uuid4().hex}")
 
     def ensure(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Write report ``name`` unless it is complete already; return it read back.
@@ -95,5 +102,10 @@ class ReportStore:
             self.write(name, build(), partition_by)
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The committed report; a partitioned one that may be empty needs its ``schema``."""
+        path = self._committed(name)
+        if path is None:
+            raise FileNotFoundError(f"no complete report {name} under {self.root}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(path)

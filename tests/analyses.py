@@ -71,4 +71,9 @@ ANALYSES = {
     "client_scorecard": trends.client_scorecard,
     "interest_lifecycle_stage": trends.interest_lifecycle_stage,
     "composition_anomalies": trends.composition_anomalies,
+    "customer_retention_cohorts": events.customer_retention_cohorts,
+    "engagement_decline_drivers": events.engagement_decline_drivers,
+    "late_event_restatements": events.late_event_restatements,
+    "restatement_impact_report": index.restatement_impact_report,
+    "campaign_audience_export": jobs.campaign_audience_export,
 }

@@ -72,9 +72,35 @@ def test_trend_slope_and_forecast_match_least_squares(spark):
     assert dict(zip(latest.client_id, latest.m)).items() >= dict(zip(fc.index.get_level_values(0), fc.forecast_month)).items()
 
 
-def test_dropout_model_beats_chance_on_held_out_month(spark):
-    auc = models.dropout_holdout_auc(inputs.dated(spark, data_dir("sf0.01")))
-    assert auc > 0.6
+def test_dropout_model_beats_chance_and_present_now_on_held_out_month(spark):
+    # The smaller tables have 50 absences in that month, too few to tell the two apart.
+    auc, present_now = models.dropout_holdout_auc(inputs.dated(spark, data_dir("sf0.1")))
+    assert auc > 0.6 and auc > present_now
+
+
+def test_a_row_without_measures_counts_as_present(spark):
+    data = B.month_rows("c", 1, [1.0] * 7) + [("c", 10, 2023, 1, None, None, None, None)] + B.month_rows("c", 2, [1.0] * 8)
+    panel = models.presence_panel(B.dated(spark, data), min_periods=6).where(F.col("interest_id") == 1)
+    assert [r["present"] for r in panel.collect()] == [1.0] * 8
+
+
+def test_an_error_in_the_latest_month_is_found_after_six_months(spark):
+    data = B.month_rows("c", 1, [2.0, 2.1, 1.9, 2.0, 2.2, 2.0, 500.0]) + B.month_rows("c", 2, [2.0, 2.1, 1.9, 2.0, 2.2, 2.0, 2.1])
+    found = trends.composition_anomalies(B.dated(spark, data)).collect()
+    assert [(r["interest_id"], r["composition"]) for r in found] == [(1, 500.0)]
+
+
+def test_anomalies_match_fits_without_the_judged_month(spark):
+    dated = inputs.dated(spark, data_dir("sf0.01"))
+    every = trends.composition_anomalies(dated, z=-1.0).toPandas()
+    keys = trends.composition_keys(dated).toPandas()
+    keys["t"] = [(d.year - 2023) * 12 + d.month for d in keys.month_year]
+    groups = dict(list(keys.groupby(["client_id", "interest_id"])))
+    for row in every.head(200).itertuples():
+        pts = groups[(row.client_id, row.interest_id)]
+        rest = pts[pts.month_year != row.month_year]
+        line = np.polyfit(rest.t, rest.composition, 1)
+        assert np.isclose(row.expected, np.polyval(line, (row.month_year.year - 2023) * 12 + row.month_year.month), atol=1e-6)
 
 
 def test_dropout_panel_labels_next_client_month(spark):
@@ -103,7 +129,7 @@ def _panel_by_hand(dated: pd.DataFrame, min_periods: int) -> pd.DataFrame:
                 c, p = comp.get(m), pct.get(m)
                 c = None if c is None or pd.isna(c) else float(c)
                 p = None if p is None or pd.isna(p) else float(p)
-                present = 1.0 if (c is not None or p is not None) else 0.0
+                present = 1.0 if m in present_months else 0.0
                 flags.append(present)
                 if present:
                     seen = m
@@ -113,8 +139,7 @@ def _panel_by_hand(dated: pd.DataFrame, min_periods: int) -> pd.DataFrame:
                 if nxt is None:
                     label = None
                 else:
-                    nc, np_ = comp.get(nxt), pct.get(nxt)
-                    label = 1.0 if (nc is not None and not pd.isna(nc)) or (np_ is not None and not pd.isna(np_)) else 0.0
+                    label = 1.0 if nxt in present_months else 0.0
                 gap = 0.0 if seen is None else float((m.year - seen.year) * 12 + m.month - seen.month)
                 rows.append({
                     "client_id": client, "interest_id": int(iid), "month_year": m,

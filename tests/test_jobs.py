@@ -27,8 +27,8 @@ def test_run_all_stages_resumes_after_a_stop(spark):
     assert len(clean_run) == 16
 
     out = tempfile.mkdtemp(prefix="stages-")
-    store = ReportStore(spark, out)
     raw = read_table(spark, folder, "interest_metrics")
+    store = jobs.report_store(spark, "stages", out, raw, read_table(spark, folder, "interest_map"))
     dated = jobs.cleanse(store, raw)
     jobs.coverage_report(store, dated)
     # A report whose write stopped half-way: files but no commit marker.
@@ -41,6 +41,10 @@ def test_run_all_stages_resumes_after_a_stop(spark):
     assert resumed == clean_run
     again = _counts(jobs.run_all_stages(spark, folder, out))
     assert again == clean_run
+    assert len([x for x in os.listdir(store.path("backup")) if not x.startswith(".")]) == 1
+
+    other = dict(_counts(jobs.run_all_stages(spark, data_dir("odd"), out)))
+    assert other["backup"] == read_table(spark, data_dir("odd"), "interest_metrics").count() != dict(clean_run)["backup"]
 
 
 def test_report_rows_match_their_analyses(spark):
@@ -67,6 +71,16 @@ def test_revisions_merge_in_batches_and_again(spark):
     assert _rows(jobs.merge_revisions(store, base, revs)) == at_once
 
 
+def test_revisions_are_merged_anew_into_a_changed_fact(spark):
+    folder = data_dir("odd")
+    base = cleansing.dated_rows(read_table(spark, folder, "interest_metrics"))
+    revs = read_table(spark, folder, "metric_revisions")
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="revisions-"))
+    jobs.merge_revisions(store, base, revs)
+    fewer = base.where("month_year < '2024-01-01'")
+    assert _rows(jobs.merge_revisions(store, fewer, revs)) == _rows(revisions.merge_metric_revisions(fewer, revs))
+
+
 def test_interest_map_upsert_is_idempotent(spark):
     folder = data_dir("odd")
     store = ReportStore(spark, tempfile.mkdtemp(prefix="dimension-"))
