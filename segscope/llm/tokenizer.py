@@ -49,9 +49,10 @@ class WordTokenizer(dict):
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         end = array("H", [END_OF_TEXT_ID]).tobytes()
-        return np.frombuffer(end.join(map(self._encode_plain, text.split(END_OF_TEXT))), "<u2")
+        return np.frombuffer(end.join(map(self.encode_ordinary, text.split(END_OF_TEXT))), "<u2")
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_ordinary(self, text: str) -> bytes:
+        """The ids as bytes, with ``END_OF_TEXT`` taken as ordinary text: for files in which its id ends a document."""
         words = _WORD_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         first = array("H", self._encode(words[0])).tobytes()
         return first + b"".join(map(self.__getitem__, words[1:]))
