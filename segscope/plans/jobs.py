@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.operators import cleansing, coverage, dimension, engagement, events, index, quality, revisions, segments
-from segscope.sources import ReportStore, fingerprint, read_table, work_root
+from segscope.sources import ReportStore, fingerprint, read_csv_table, read_table, table_path, work_root
 from segscope.sources.schemas import CLEAN_METRICS, FACT_COLUMNS
 
 CLEAN = "cleanse_interest_metrics"
@@ -194,6 +194,19 @@ def build_metrics_from_events(spark: SparkSession, data_dir: str, out_dir: str |
     return store.read("interest_metrics", CLEAN_METRICS).select(*FACT_COLUMNS)
 
 
+def import_database_export(spark: SparkSession, export_dir: str, null_mark: str = "NULL") -> str:
+    """Load the CSV files of a database export into a new data directory and return its path.
+
+    ``export_dir`` holds ``interest_metrics`` and ``interest_map``, each a CSV file or a folder
+    of them.  All analyses of these two tables run on the returned directory.
+    """
+    data_dir = fresh_folder(spark, "import")
+    for name in ("interest_metrics", "interest_map"):
+        loaded = read_csv_table(spark, os.path.join(export_dir, name), name, null_mark, line_breaks=True)
+        loaded.write.parquet(table_path(data_dir, name))
+    return data_dir
+
+
 def campaign_audience_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each client's target lists: listed customers who touched an interest worth showing."""
     raw, imap = (read_table(spark, data_dir, name) for name in ("interest_metrics", "interest_map"))

@@ -27,13 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, null_mark: str = NULL_MARK) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, null_mark: str = NULL_MARK, line_breaks: bool = False) -> DataFrame:
     """Read a CSV export of table ``name`` with its declared schema.
 
     A header row is expected, the text ``null_mark`` reads as null (``\\N``; many
     databases export ``NULL``), spaces around
     values are kept (names may be padded), and a malformed row fails the job
-    instead of silently turning into nulls.
+    instead of silently turning into nulls.  Texts may hold line breaks if
+    ``line_breaks`` is set; Spark then reads each file in one task.
     """
     return (
         spark.read.schema(schema_of(name))
@@ -41,6 +42,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, null_mark: str = N
         .option("nullValue", null_mark)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSSS]")
@@ -48,12 +50,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, null_mark: str = N
     )
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, null_mark: str = NULL_MARK) -> None:
     """Write a table as CSV in the layout ``read_csv_table`` reads back."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
-        .option("nullValue", NULL_MARK)
+        .option("nullValue", null_mark)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -123,3 +123,18 @@ def test_csv_export_that_spells_null_in_capitals(spark):
     with open(path, "w") as f:
         f.write(",".join(rows.columns) + "\n" + ",".join(["NULL"] * len(rows.columns)) + "\n")
     assert [tuple(r) for r in read_csv_table(spark, path, "interest_metrics", null_mark="NULL").collect()] == [(None,) * len(rows.columns)]
+
+
+def test_database_export_is_imported_whole(spark):
+    folder, export = data_dir("odd"), tempfile.mkdtemp(prefix="export-")
+    # Made-up names with every character that CSV treats specially.
+    names = ['a,"b"', "back\\slash\\", "two\nlines", "  padded ", "", "\u00e9t\u00e9", None]
+    imap = read_table(spark, folder, "interest_map").limit(0).union(spark.createDataFrame(
+        [(k, name, name, None, None) for k, name in enumerate(names)], read_table(spark, folder, "interest_map").schema))
+    raw = read_table(spark, folder, "interest_metrics")
+    write_csv_table(imap, f"{export}/interest_map", "NULL")
+    write_csv_table(raw, f"{export}/interest_metrics", "NULL")
+    loaded = jobs.import_database_export(spark, export)
+    assert _rows(read_table(spark, loaded, "interest_map")) == _rows(imap)
+    assert _rows(read_table(spark, loaded, "interest_metrics")) == _rows(
+        raw.withColumn("month_year", F.expr("nullif(month_year, 'NULL')")))
