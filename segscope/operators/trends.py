@@ -80,12 +80,13 @@ def composition_trend_slope(dated: DataFrame, min_periods: int = MIN_PERIODS) ->
     return agg.select("client_id", "interest_id", "n_points", "mean_composition", slope.alias("slope"))
 
 
-def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_ratio: float = 0.8) -> DataFrame:
-    """Next month's composition per client and established interest, from a linear trend.
+def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_ratio: float = 0.8,
+                         trend_weight: float = 0.25) -> DataFrame:
+    """Next month's composition per client and established interest, from its last value and its trend.
 
-    The forecast is the least-squares line of the interest's monthly values
-    evaluated one month after the client's latest month, floored at 0.  With a
-    single point it is that point.  ``fading`` flags forecasts below
+    The forecast moves from the last value towards the least-squares line of the
+    interest's monthly values, one month after the client's latest month, by
+    ``trend_weight``; it is at least 0.  With a single point it is that point.  ``fading`` flags forecasts below
     ``fade_ratio`` times the last observed value.
     """
     pts = _trend_points(dated, min_periods)
@@ -99,7 +100,8 @@ def composition_forecast(dated: DataFrame, min_periods: int = MIN_PERIODS, fade_
     latest = dated.groupBy("client_id").agg(F.max("month_year").alias("latest"))
     agg = agg.join(latest, "client_id").withColumn("forecast_month", F.add_months("latest", 1))
     line = F.col("_b") + F.col("slope") * (month_index("forecast_month") - month_index(F.lit(TREND_ORIGIN).cast("date")))
-    forecast = F.greatest(F.lit(0.0), F.coalesce(line, F.col("last_composition")))
+    forecast = F.greatest(F.lit(0.0), F.coalesce(
+        line * trend_weight + F.col("last_composition") * (1 - trend_weight), F.col("last_composition")))
     return agg.select(
         "client_id",
         "interest_id",

@@ -67,11 +67,21 @@ def test_trend_slope_and_forecast_match_least_squares(spark):
             b, a = np.polyfit(t, y, 1)
             assert np.isclose(slope.loc[(client, iid), "slope"], b)
             following = (row.forecast_month.year - 2023) * 12 + row.forecast_month.month - 3
-            assert np.isclose(row.forecast_composition, max(0.0, a + b * following))
+            assert np.isclose(row.forecast_composition, max(0.0, 0.25 * (a + b * following) + 0.75 * row.last_composition))
     latest = dated.groupBy("client_id").agg(F.add_months(F.max("month_year"), 1).alias("m")).toPandas()
     assert dict(zip(latest.client_id, latest.m)).items() >= dict(zip(fc.index.get_level_values(0), fc.forecast_month)).items()
 
 
+def test_forecast_beats_the_last_value_on_a_held_out_month(spark):
+    dated = inputs.dated(spark, data_dir("sf0.1"))
+    latest = dated.groupBy("client_id").agg(F.max("month_year").alias("latest"))
+    earlier = dated.join(latest, "client_id").where("month_year < latest").drop("latest")
+    actual = trends.composition_keys(dated).withColumnRenamed("month_year", "forecast_month")
+    both = trends.composition_forecast(earlier).join(actual, ["client_id", "interest_id", "forecast_month"])
+    error, plain = both.agg(*(F.avg(F.abs(F.col(c) - F.col("composition"))) for c in ("forecast_composition", "last_composition"))).first()
+    assert error < plain
+
+
 def test_dropout_model_beats_chance_and_present_now_on_held_out_month(spark):
     # The smaller tables have 50 absences in that month, too few to tell the two apart.
     auc, present_now = models.dropout_holdout_auc(inputs.dated(spark, data_dir("sf0.1")))
