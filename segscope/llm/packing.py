@@ -1,6 +1,7 @@
 """Training sequences of a fixed length, packed from documents that are alike.
 
-Documents are tokenized once and dealt into shards. Each shard has an inverted index over
+Documents are tokenized once and dealt into shards by their chief terms, so that documents
+about the same things meet wherever they are stored. Each shard has an inverted index over
 its token ids with BM25 weights, whose document frequencies come from the whole corpus. A
 window starts with a seed document and takes the seed's best-scoring unused neighbours until
 it is full. The document that no longer fits is cut: its rest seeds the next window, so only a
@@ -9,6 +10,7 @@ shard's last tokens can fall short of a window, and these are cut into powers of
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +29,9 @@ LENGTH = 1024
 END = 0
 #: Tokens indexed together.
 SHARD_TOKENS = 2_000_000
+#: A document's terms that decide its shard, the chief one first: a term with more documents than
+#: a shard holds is divided by the next one. They fit into one 64-bit number.
+TOPIC_TERMS = 4
 #: A seed's terms that are looked up: those with the highest weight.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
@@ -54,15 +59,37 @@ def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return both[first] >> np.uint32(16), both[first] & np.uint32(0xFFFF), np.diff(first, append=len(both))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Documents in runs of about ``SHARD_TOKENS`` ids; the key above has room for 65,536 documents."""
+def _weights(documents: list[np.ndarray], owner: np.ndarray, term: np.ndarray, count: np.ndarray, idf: np.ndarray, mean_length: float) -> np.ndarray:
+    length = np.array([len(x) for x in documents])[owner] / max(mean_length, 1)
+    return idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length))
+
+
+def topics(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> np.ndarray:
+    """Each document's ``TOPIC_TERMS`` terms of the highest weight as one number, the first in the top bits.
+
+    Terms with an ``idf`` of 0 are left out. Every document needs at least one id.
+    """
+    owner, term, count = _terms(documents)
+    weight = _weights(documents, owner, term, count, idf, mean_length).astype(np.float32)
+    ranked = np.where(weight > 0, weight.view(np.uint32).astype(np.uint64) << np.uint64(16) | term, np.uint64(0))
+    begin = np.searchsorted(owner, np.arange(len(documents)))
+    out = np.zeros(len(documents), np.uint64)
+    for _ in range(TOPIC_TERMS):
+        best = np.maximum.reduceat(ranked, begin)
+        out = out << np.uint64(16) | best & np.uint64(0xFFFF)
+        ranked[ranked == best[owner]] = 0
+    return out.view(np.int64)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int = SHARD_TOKENS) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Documents in runs of about ``shard_tokens`` ids; the key above has room for 65,536 documents."""
     names, documents, size = [], [], 0
     for part in chunks(batches, "ids"):
         for name, ids in zip(part.column("doc_id").to_pylist(), part.column("ids").to_pylist()):
             names.append(name)
             documents.append(np.frombuffer(ids, "<u2"))
             size += len(documents[-1])
-            if size >= SHARD_TOKENS or len(names) == 2**16:
+            if size >= shard_tokens or len(names) == 2**16:
                 yield names, documents
                 names, documents, size = [], [], 0
     if names:
@@ -91,8 +118,7 @@ class Bm25Index:
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
         owner, term, count = _terms(documents)
-        length = np.array([len(x) for x in documents])[owner] / max(mean_length, 1)
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length))
+        weight = _weights(documents, owner, term, count, idf, mean_length)
         order = np.argsort(term, kind="stable")
         self.documents, self.weights = owner[order].astype(np.int64), weight[order].astype(np.float32)
         self.begin = np.searchsorted(term[order], np.arange(_VOCABULARY + 1))
@@ -143,7 +169,19 @@ def reading_order(index: Bm25Index, sizes: list[int], length: int) -> list[int]:
     return order
 
 
-def pack(docs: DataFrame, length: int = LENGTH, folder: str | None = None) -> DataFrame:
+def by_topic(tokens: DataFrame, idf: np.ndarray, mean_length: float, parts: int) -> DataFrame:
+    """``tokens`` in ``parts`` partitions of similar size, sorted by ``topics``; equal topics may spread over several."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "ids"):
+            documents = [np.frombuffer(x, "<u2") for x in part.column("ids").to_pylist()]
+            yield part.append_column("topic", pa.array(topics(documents, idf, mean_length)))
+
+    found = tokens.mapInArrow(look, "doc_id long, ids binary, topic long")
+    return found.repartitionByRange(parts, "topic", "doc_id").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
+
+
+def pack(docs: DataFrame, length: int = LENGTH, folder: str | None = None, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Sequences of at most ``length`` ids that hold every id of every document once.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty and still has its ``END``.
@@ -156,11 +194,18 @@ def pack(docs: DataFrame, length: int = LENGTH, folder: str | None = None) -> Da
     frequency, n, mean_length = document_frequencies(tokens)
     idf = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
     idf[END] = 0
+    shards = n * mean_length / shard_tokens
+    if shards > 1:
+        # Terms of a few documents would scatter a subject over the shards. The spare partitions keep most from overflowing.
+        common = np.where(frequency >= n / shards / 4, idf, 0)
+        tokens = by_topic(tokens, common, mean_length, math.ceil(1.25 * shards))
+    else:
+        tokens = tokens.coalesce(1)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        for ids, documents in _shards(batches):
+        for ids, documents in _shards(batches, shard_tokens):
             sizes = [len(x) for x in documents]
             left, room, offset, rows = sum(sizes), 0, 0, []
             for k in reading_order(Bm25Index(documents, idf, mean_length), sizes, length):
