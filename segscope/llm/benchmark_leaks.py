@@ -1,7 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and units are
-replaced by typed placeholders, all other words are lower-cased. Windows of template words
+replaced by typed placeholders, all other words are lower-cased. In a second reading, every
+capitalised word is a name unless it is a common function word, so a question reads the same
+wherever it stands, and names that open a sentence can differ. Windows of template words
 are hashed and joined between documents and benchmark items. Where windows match in one
 alignment, the values behind the placeholders are compared: in a re-parameterised question,
 each value of the item stands for one value in the document throughout.
@@ -33,6 +35,11 @@ ounces ton tons ml l liter liters litre litres gallon gallons cup cups s sec sec
 weeks month months year years dollar dollars cent cents euro euros percent degree degrees mph kmh watt watts volt volts""".split()
 NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
 eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion""".split()
+#: Words that open sentences and are no names.
+FUNCTION_WORDS = """a an the this that these those what who whom whose which when where why how if is are was were be been do does did
+has have had can could will would shall should may might must i you he she it we they his her its my our your their there here in on at
+of to for from by with without about after before during between under over into and or but nor so as than then while because since
+until although though not no each every all both some any many much most few more once given suppose let""".split()
 
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -52,8 +59,8 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template words of some texts, the plain words behind them, and where each text's words begin.
+def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The template words of some texts in both readings, the plain words behind them, and where each text's words begin.
 
     Marks between two digits belong to the number. Placeholders have one hash for each type.
     """
@@ -78,10 +85,14 @@ def template(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opening[offsets[:-1][np.diff(offsets) > 0]] = True
     second = np.minimum(starts + 1, len(data) - 1)
     shouted = (ends - starts > 1) & (data[second] >= ord("A")) & (data[second] <= ord("Z"))
-    words = np.where(capital & ~opening & ~shouted, _NAME, plain)
-    words[_among(plain, _known(UNITS))] = _UNIT
-    words[digit[starts] | _among(plain, _known(NUMBERS))] = _NUMBER
-    return words, plain, offsets
+    name = capital & ~shouted
+    words = np.where(name & ~opening, _NAME, plain)
+    anywhere = np.where(name & ~_among(plain, _known(FUNCTION_WORDS)), _NAME, plain)
+    unit, number = _among(plain, _known(UNITS)), digit[starts] | _among(plain, _known(NUMBERS))
+    for reading in (words, anywhere):
+        reading[unit] = _UNIT
+        reading[number] = _NUMBER
+    return words, anywhere, plain, offsets
 
 
 def _windows(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +106,15 @@ def _windows(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return at, hashes[at]
 
 
+def _readings(words: np.ndarray, anywhere: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Template words, places and hashes of the windows in the first reading, then of those that differ in the second."""
+    at, hashes = _windows(words, offsets, size)
+    yield words, at, hashes
+    others = _windows(anywhere, offsets, size)[1]
+    new = others != hashes
+    yield anywhere, at[new], others[new]
+
+
 def _slots(words: np.ndarray, plain: np.ndarray, at: np.ndarray, size: int) -> pa.Array:
     """For each window, the values behind its placeholders, in order."""
     if not len(at):
@@ -115,16 +135,16 @@ def item_windows(items: DataFrame) -> DataFrame:
         for part in chunks(batches):
             ids = part.column("item_id").to_pylist()
             for k in range(part.num_rows):
-                words, plain, offsets = template(part.column("text").slice(k, 1))
+                words, anywhere, plain, offsets = template(part.column("text").slice(k, 1))
                 size = min(WINDOW, len(words))
                 if not size:
                     continue
-                at, hashes = _windows(words, offsets, size)
-                n = len(at)
-                yield pa.record_batch(
-                    [pa.array([ids[k]] * n, pa.int64()), pa.array(at, pa.int64()), pa.array([size] * n, pa.int32()),
-                     pa.array([len(words)] * n, pa.int32()), pa.array(hashes.astype(np.int64)), _slots(words, plain, at, size)],
-                    ["id", "place", "size", "words", "template", "slots"])
+                for reading, at, hashes in _readings(words, anywhere, offsets, size):
+                    n = len(at)
+                    yield pa.record_batch(
+                        [pa.array([ids[k]] * n, pa.int64()), pa.array(at, pa.int64()), pa.array([size] * n, pa.int32()),
+                         pa.array([len(words)] * n, pa.int32()), pa.array(hashes.astype(np.int64)), _slots(reading, plain, at, size)],
+                        ["id", "place", "size", "words", "template", "slots"])
 
     return items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _SCHEMA)
 
@@ -138,9 +158,8 @@ def _matching_windows(docs: DataFrame, wanted: np.ndarray, sizes: list[int]) ->
         sieve = np.zeros(2**22, dtype=bool)
         sieve[known & np.uint64(2**22 - 1)] = True
         for part in chunks(batches):
-            words, plain, offsets = template(part.column("text"))
-            for size in sizes:
-                at, hashes = _windows(words, offsets, size)
+            words, anywhere, plain, offsets = template(part.column("text"))
+            for reading, at, hashes, size in ((*x, size) for size in sizes for x in _readings(words, anywhere, offsets, size)):
                 hit = np.flatnonzero(sieve[hashes & np.uint64(2**22 - 1)])
                 hit = hit[_among(hashes[hit], known)]
                 at, hashes = at[hit], hashes[hit]
@@ -148,7 +167,7 @@ def _matching_windows(docs: DataFrame, wanted: np.ndarray, sizes: list[int]) ->
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(text)), pa.array(at - offsets[text], pa.int64()),
                      pa.array([size] * len(at), pa.int32()), pa.array(np.diff(offsets)[text], pa.int32()),
-                     pa.array(hashes.astype(np.int64)), _slots(words, plain, at, size)],
+                     pa.array(hashes.astype(np.int64)), _slots(reading, plain, at, size)],
                     ["id", "place", "size", "words", "template", "slots"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, _SCHEMA)
