@@ -196,8 +196,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         (F.col("place") - F.col("item_place")).alias("shift"), F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")).alias("values"))
     aligned = pairs.groupBy("doc_id", "item_id", "item_windows", "shift").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"))
-    kinds = F.least(F.size(F.array_distinct("values.a")), F.size(F.array_distinct("values.b")))
-    aligned = aligned.where(kinds >= CONSISTENT * F.size("values")).withColumn(
+    aligned = aligned.where(F.size(F.array_distinct("values.a")) >= CONSISTENT * F.size("values")).withColumn(
         "same", F.forall("values", lambda x: x["a"] == x["b"]))
     leaks = aligned.select("doc_id", "item_id", "item_windows", F.explode("places").alias("place"), "same").groupBy(
         "doc_id", "item_id", "item_windows").agg(
