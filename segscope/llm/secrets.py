@@ -3,7 +3,7 @@
 Known patterns are assignments to names such as ``password``, access key ids, and long
 hexadecimal strings. Besides these, every string of 20 or more token characters is
 scanned with a sliding window of 20 characters. Per character class (hexadecimal, or
-letters with digits) the window's Shannon entropy is kept up to date from its character
+digits with lower-case, upper-case or both kinds of letters) the window's Shannon entropy is kept up to date from its character
 counts as it moves by one; the strings where it passes the class's limit are reported,
 unless an allow-list pattern matches them.
 """
@@ -35,13 +35,14 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ANY_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[A-Za-z0-9+/_=-]{20}"""
 
 WINDOW = 20
-#: Bits per character that a window must pass. A window of 20 different characters has 4.32.
-ENTROPY_LIMITS = {"hexadecimal": 3.0, "mixed": 3.7}
+#: Bits per character that a window must pass. A window of 20 different characters has 4.32; smaller
+#: alphabets repeat more. About one in a hundred random strings of 20 characters stays below its limit, of hexadecimal ones three.
+ENTROPY_LIMITS = {"hexadecimal": 3.0, "lower": 3.4, "upper": 3.3, "mixed": 3.6}
 
-#: Strings that look random and are no secrets: UUIDs, paths and words joined by marks, plain numbers.
+#: Strings that look random and are no secrets: UUIDs, paths, words and short numbers joined by marks, plain numbers.
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"[/_=+-]*([A-Za-z]+[/_=+-]+)*[A-Za-z]*"),
+    re.compile(r"[/_=+-]*(([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})[/_=+-]+)*([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})?"),
     re.compile(r"[0-9/_=+-]+"),
 ]
 
@@ -82,7 +83,10 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
 def _random_looking(text: str) -> bool:
     if any(rule.fullmatch(text) for rule in ALLOWED):
         return False
-    kind = "hexadecimal" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) else "mixed"
+    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
+        kind = "hexadecimal"
+    else:
+        kind = "lower" if text == text.lower() else "upper" if text == text.upper() else "mixed"
     return highest_entropy(text) > ENTROPY_LIMITS[kind]
 
 
