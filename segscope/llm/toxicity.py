@@ -1,11 +1,11 @@
 """Toxic documents by weak supervision.
 
 Many simple voters look at a text: one for each word of a lexicon of insults, one for
-each word beginning that a labelled sample shows on toxic texts alone, and a few for
+each word beginning that a labelled sample shows mostly on toxic texts, and a few for
 patterns such as shouting. A generative model over the sample estimates, by expectation
 maximisation, how often each voter fires on toxic and on other texts, with the given
 label as one more fallible voter, and how strongly voters repeat each other. Its
-posterior labels train a logistic regression on the votes, which scores every text.
+posterior labels, from votes and given labels, train a logistic regression on the votes, which scores every text.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FIXED = len(LEXICON) + len(PATTERNS)
 BEGINNINGS = range(4, 10)
 #: A beginning becomes a voter if it explains so many more toxic texts of the sample.
 SUPPORT = 4
+#: And if so many toxic texts have it for each other one: given labels can be wrong, and long texts hold many words.
+TOXIC_PER_OTHER = 5
 
 #: Labelled texts that the model is fitted on at most.
 SAMPLE = 8000
@@ -109,14 +111,18 @@ def _is_pattern(n: int) -> np.ndarray:
 
 
 def find_beginnings(sets: list[np.ndarray], toxic: np.ndarray, explained: np.ndarray) -> np.ndarray:
-    """Word beginnings that explain toxic texts and do not occur in the others.
+    """Word beginnings that explain toxic texts and are rare in the others.
 
     ``sets`` has each sample text's distinct beginnings. The one that occurs in most toxic
     texts not yet explained is taken, again and again, the shortest first among equals.
     """
-    clean = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x for x, y in zip(sets, toxic) if not y)]))
-    clean = np.append(clean, np.uint64(2**64 - 1))
-    open_sets = [x[clean[np.searchsorted(clean, x)] != x] for x, y, z in zip(sets, toxic, explained) if y and not z]
+    none = np.zeros(0, np.uint64)
+    values, counts = np.unique(np.concatenate([none, *(x for x, y in zip(sets, toxic) if y)]), return_counts=True)
+    others, other_counts = np.unique(np.concatenate([none, *(x for x, y in zip(sets, toxic) if not y)]), return_counts=True)
+    _, at, spot = np.intersect1d(values, others, assume_unique=True, return_indices=True)
+    counts[at] -= TOXIC_PER_OTHER * other_counts[spot]
+    telling = values[counts >= 0]
+    open_sets = [x[np.isin(x, telling)] for x, y, z in zip(sets, toxic, explained) if y and not z]
     chosen = []
     while open_sets:
         values, counts = np.unique(np.concatenate(open_sets), return_counts=True)
@@ -145,8 +151,8 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_label_model(fired: np.ndarray, labels: np.ndarray, steps: int = 25) -> LabelModel:
-    """Fit the generative model to votes (rows by voters) and 0/1 labels.
+def likely_labels(fired: np.ndarray, labels: np.ndarray, steps: int = 25) -> np.ndarray:
+    """How probably each text is toxic, by a generative model of votes (rows by voters) and given 0/1 labels.
 
     A voter's rates lean towards the pooled rates of all lexicon voters by the weight of
     two texts, so a word that the sample lacks still speaks for "toxic". Within a class,
@@ -173,7 +179,7 @@ def fit_label_model(fired: np.ndarray, labels: np.ndarray, steps: int = 25) -> L
         np.fill_diagonal(together, 0)
         weight = 1 / (1 + np.where(together > REPEATING, together, 0).sum(axis=1))
         belief = model.posterior(seen)
-    return LabelModel(model.prior, model.toxic_rate[:n], model.other_rate[:n], weight[:n])
+    return belief
 
 
 def _features(fired: np.ndarray) -> np.ndarray:
@@ -238,7 +244,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     beginnings = find_beginnings(sets, toxic == 1, fired[:, : len(LEXICON)].any(axis=1))
     known = np.array([np.isin(beginnings, x) for x in sets], dtype=np.int8).reshape(len(sets), -1)
     fired = np.hstack([fired, known])
-    return Classifier(beginnings, fit_classifier(fired, fit_label_model(fired, toxic).posterior(fired)))
+    return Classifier(beginnings, fit_classifier(fired, likely_labels(fired, toxic)))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
