@@ -315,13 +315,19 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document without the passages that an earlier one has.
 
-    ``docs`` needs ``doc_id`` (unique, never null) and ``text``; other columns are ignored. A
+    ``docs`` needs ``doc_id`` (unique where not null) and ``text``; other columns are ignored. A
     byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller ``doc_id``; strings never reach over two documents, and they are judged on the
     input. Returns ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes, start and end) and
-    ``kept`` (the other bytes; a cut may fall inside a character). Null texts are empty.
+    ``kept`` (the other bytes; a cut may fall inside a character). Null texts are empty. Rows
+    with a null ``doc_id`` have no place in the order: they are returned with nothing removed,
+    and no other document loses a passage to them.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    unnamed = docs.where("doc_id is null").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)").alias("removed"),
+        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"))
     docs = docs.where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
@@ -345,4 +351,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                   ["doc_id", "n_bytes", "removed", "kept"])
 
     return _gathered(found, docs, "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+        cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary").union(unnamed)
