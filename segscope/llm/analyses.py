@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segscope.llm import benchmark_leaks, language, near_duplicates, packing, repeats, secrets, toxicity
+from segscope.llm import benchmark_leaks, language, near_duplicates, packing, quality, repeats, secrets, toxicity
 from segscope.llm.tables import read
 
 #: Words of a shingle when near duplicates are listed; corpus cleaning uses the operator's own default.
 SHINGLE_WORDS = 4
 #: From this score on, a text counts as toxic.
 TOXIC = 0.7
+#: From this score on, a text counts as good.
+GOOD = 0.3
 
 
 def _share(doc_id: str, parts: int) -> Column:
@@ -70,3 +72,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(_share("doc_id", 3) != 1)))
     return scored.select("doc_id", (_share("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the labels; ``held_out`` marks the rest."""
+    described = quality.describe(read(spark, data_dir, "documents"))
+    model = quality.train(described, read(spark, data_dir, "labels").where(_share("doc_id", 5) != 0))
+    return quality.score(described, model).select("doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "score",
+                                                  (F.col("score") >= GOOD).cast("int").alias("predicted"))
