@@ -144,8 +144,8 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Network |
     sizes = {row["lang"]: row["n"] for row in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1, per_language / n)))])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / F.lit(2.0**53)
+    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])
     rows = docs.where(draw < limit[F.col("lang")]).select("text", "lang").mapInArrow(cut, "lang string, bytes binary").toArrow()
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))
