@@ -6,7 +6,8 @@ capitalised word is a name unless it is a common function word, so a question re
 wherever it stands, and names that open a sentence can differ. Windows of template words
 are hashed and joined between documents and benchmark items. Where windows match in one
 alignment, the values behind the placeholders are compared: in a re-parameterised question,
-each value of the item stands for one value in the document throughout.
+each value of the item stands for one value in the document throughout. Windows that are little
+more than placeholders carry no question; they match word for word, or not at all if they are short.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ WINDOW = 8
 LEAST_SHARE, LEAST_WINDOWS = 0.5, 6
 #: The least share of values that must be replaced consistently.
 CONSISTENT = 0.75
+#: Words besides placeholders that a window needs to match as a template.
+LEAST_PLAIN = 3
+#: Windows of so many words can match word for word whatever they say; shorter ones need a word
+#: that is neither a placeholder nor a function word, and this many words.
+ANY_WORDS, TELLING_WORDS = 6, 3
 #: Benchmark windows that one pass over the documents looks for; more take more passes.
 WINDOWS_PER_PASS = 2_000_000
 
@@ -106,13 +112,27 @@ def _windows(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return at, hashes[at]
 
 
-def _readings(words: np.ndarray, anywhere: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _readings(words: np.ndarray, anywhere: np.ndarray, plain: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Template words, places and hashes of the windows in the first reading, then of those that differ in the second."""
-    at, hashes = _windows(words, offsets, size)
-    yield words, at, hashes
-    others = _windows(anywhere, offsets, size)[1]
-    new = others != hashes
-    yield anywhere, at[new], others[new]
+    at, exact = _windows(plain, offsets, size)
+
+    def count(marks: np.ndarray) -> np.ndarray:
+        sums = np.append(0, np.cumsum(marks))
+        return sums[at + size] - sums[at]
+
+    telling = count(~_held(anywhere) & ~_among(plain, _known(FUNCTION_WORDS)))
+    before = np.zeros(len(at), np.uint64)
+    for reading in (words, anywhere):
+        told = count(~_held(reading))
+        hashes = np.where((told >= LEAST_PLAIN) & (telling > 0), _windows(reading, offsets, size)[1], ~exact)
+        new = (hashes != before) & ((size >= ANY_WORDS) | ((size >= TELLING_WORDS) & (telling > 0)))
+        yield reading, at[new], hashes[new]
+        before = np.where(new, hashes, before)
+
+
+def _held(words: np.ndarray) -> np.ndarray:
+    """Which template words are placeholders."""
+    return (words == _NUMBER) | (words == _NAME) | (words == _UNIT)
 
 
 def _slots(words: np.ndarray, plain: np.ndarray, at: np.ndarray, size: int) -> pa.Array:
@@ -120,7 +140,7 @@ def _slots(words: np.ndarray, plain: np.ndarray, at: np.ndarray, size: int) -> p
     if not len(at):
         return pa.array([], pa.list_(pa.int64()))
     spread = at[:, None] + np.arange(size)
-    held = (words[spread] == _NUMBER) | (words[spread] == _NAME) | (words[spread] == _UNIT)
+    held = _held(words[spread])
     ends = np.append(0, np.cumsum(held.sum(axis=1))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(plain[spread][held].astype(np.int64)))
 
@@ -139,7 +159,7 @@ def item_windows(items: DataFrame) -> DataFrame:
                 size = min(WINDOW, len(words))
                 if not size:
                     continue
-                for reading, at, hashes in _readings(words, anywhere, offsets, size):
+                for reading, at, hashes in _readings(words, anywhere, plain, offsets, size):
                     n = len(at)
                     yield pa.record_batch(
                         [pa.array([ids[k]] * n, pa.int64()), pa.array(at, pa.int64()), pa.array([size] * n, pa.int32()),
@@ -159,7 +179,7 @@ def _matching_windows(docs: DataFrame, wanted: np.ndarray, sizes: list[int]) ->
         sieve[known & np.uint64(2**22 - 1)] = True
         for part in chunks(batches):
             words, anywhere, plain, offsets = template(part.column("text"))
-            for reading, at, hashes, size in ((*x, size) for size in sizes for x in _readings(words, anywhere, offsets, size)):
+            for reading, at, hashes, size in ((*x, size) for size in sizes for x in _readings(words, anywhere, plain, offsets, size)):
                 hit = np.flatnonzero(sieve[hashes & np.uint64(2**22 - 1)])
                 hit = hit[_among(hashes[hit], known)]
                 at, hashes = at[hit], hashes[hit]
@@ -177,8 +197,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Which documents (doc_id, text) contain which benchmark items (item_id, text).
 
     Returns one row per document and leaked item: ``doc_id``, ``item_id``, ``windows`` (how many
-    of the item's windows match), ``share`` (of all its windows) and ``verbatim`` (whether all
-    values are the item's own). Null and empty texts match nothing. Other columns are ignored.
+    of the item's windows match), ``share`` (of all its windows) and ``verbatim`` (whether one
+    place has the whole item with its own values). Null and empty texts match nothing, nor do items
+    that are a mere name or number. Other columns are ignored.
     """
     found = stored(item_windows(items), "items")
     sizes = [row[0] for row in found.select("size").distinct().collect()]
@@ -197,10 +218,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     aligned = pairs.groupBy("doc_id", "item_id", "item_windows", "shift").agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"))
     aligned = aligned.where(F.size(F.array_distinct("values.a")) >= CONSISTENT * F.size("values")).withColumn(
-        "same", F.forall("values", lambda x: x["a"] == x["b"]))
+        "same", (F.size("places") == F.col("item_windows")) & F.forall("values", lambda x: x["a"] == x["b"]))
     leaks = aligned.select("doc_id", "item_id", "item_windows", F.explode("places").alias("place"), "same").groupBy(
         "doc_id", "item_id", "item_windows").agg(
-        F.count_distinct("place").alias("windows"), F.every("same").alias("verbatim"))
+        F.count_distinct("place").alias("windows"), F.some("same").alias("verbatim"))
     return leaks.withColumn("share", F.col("windows") / F.col("item_windows")).where(
         (F.col("share") >= LEAST_SHARE) | (F.col("windows") >= LEAST_WINDOWS)).select(
         "doc_id", "item_id", "windows", "share", "verbatim")
