@@ -29,9 +29,13 @@ LENGTH = 1024
 END = 0
 #: Tokens indexed together.
 SHARD_TOKENS = 2_000_000
+#: Shards that one task fills, one after the other: about 64 MB of ids.
+SHARDS_PER_TASK = 16
 #: A document's terms that decide its shard, the chief one first: a term with more documents than
 #: a shard holds is divided by the next one. They fit into one 64-bit number.
 TOPIC_TERMS = 4
+#: Documents whose topics are looked up for each task, to say where its share begins.
+SAMPLED_TOPICS = 50
 #: A seed's terms that are looked up: those with the highest weight.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
@@ -100,17 +104,18 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
     """In how many documents each id occurs, the number of documents and their mean length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_VOCABULARY, np.int64)
+        total, n, size = np.zeros(_VOCABULARY, np.int64), 0, 0
         for _, documents in _shards(batches):
             total += np.bincount(_terms(documents)[1], minlength=_VOCABULARY)
+            n, size = n + len(documents), size + sum(map(len, documents))
         used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "documents"])
+        yield pa.record_batch([pa.array(np.append(used, [-1, -2])), pa.array(np.append(total[used], [n, size]))], ["id", "documents"])
 
     rows = tokens.mapInArrow(count, "id long, documents long").groupBy("id").agg(F.sum("documents").alias("n")).toArrow()
-    out = np.zeros(_VOCABULARY, np.int64)
+    out = np.zeros(_VOCABULARY + 2, np.int64)
     out[rows["id"].to_numpy()] = rows["n"].to_numpy()
-    n, size = tokens.agg(F.count("*"), F.sum(F.length("ids") / 2)).first()
-    return out, n, (size or 0) / max(1, n)
+    size, n = out[-2:].tolist()
+    return out[:-2], n, size / max(1, n)
 
 
 class Bm25Index:
@@ -144,18 +149,18 @@ class Bm25Index:
 def reading_order(index: Bm25Index, sizes: list[int], length: int) -> list[int]:
     """All documents of a shard in an order in which each window's documents are alike."""
     unused = np.ones(len(sizes), dtype=bool)
-    order, filled, following = [], 0, 0
+    order, filled, following, alone = [], 0, 0, True
     while len(order) < len(sizes):
-        if filled == 0 or not order:
+        if alone or filled == 0:
             while not unused[following]:
                 following += 1
             seed = following
             unused[seed] = False
             order.append(seed)
-            filled = sizes[seed]
+            filled = (filled + sizes[seed]) % length
         else:
             seed = order[-1]
-        filled %= length
+        alone = False
         near = index.neighbours(seed)
         for k in near[unused[near]].tolist():
             unused[k] = False
@@ -165,20 +170,34 @@ def reading_order(index: Bm25Index, sizes: list[int], length: int) -> list[int]:
                 filled %= length
                 break
         else:
-            filled = 0
+            alone = True
     return order
 
 
-def by_topic(tokens: DataFrame, idf: np.ndarray, mean_length: float, parts: int) -> DataFrame:
-    """``tokens`` in ``parts`` partitions of similar size, sorted by ``topics``; equal topics may spread over several."""
+def by_topic(tokens: DataFrame, idf: np.ndarray, mean_length: float, parts: int, documents: int) -> DataFrame:
+    """``tokens`` in ``parts`` partitions of similar size, sorted by ``topics``; equal topics may spread over several.
+
+    The topics of a sample, about ``SAMPLED_TOPICS`` for each partition, say where to cut.
+    """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "ids"):
-            documents = [np.frombuffer(x, "<u2") for x in part.column("ids").to_pylist()]
-            yield part.append_column("topic", pa.array(topics(documents, idf, mean_length)))
+            found = topics([np.frombuffer(x, "<u2") for x in part.column("ids").to_pylist()], idf, mean_length)
+            yield part.append_column("topic", pa.array(found))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in look(batches):
+            topic = part.column("topic").to_numpy()
+            first, last = np.searchsorted(cuts, topic), np.searchsorted(cuts, topic, side="right")
+            spread = np.array([zlib.crc32(x) for x in part.column("ids").to_pylist()])
+            yield part.append_column("part", pa.array((first + spread % (last - first + 1)).astype(np.int32)))
 
-    found = tokens.mapInArrow(look, "doc_id long, ids binary, topic long")
-    return found.repartitionByRange(parts, "topic", "doc_id").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
+    schema = "doc_id long, ids binary, topic long"
+    share = min(1.0, SAMPLED_TOPICS * parts / max(1, documents))
+    sample = np.sort(tokens.sample(share, seed=1).mapInArrow(look, schema).select("topic").toArrow()["topic"].to_numpy())
+    cuts = sample[np.arange(1, parts) * len(sample) // parts] if len(sample) else np.zeros(0, np.int64)
+    found = tokens.mapInArrow(place, f"{schema}, part int").repartitionById(parts, "part")
+    return found.sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
 
 
 def pack(docs: DataFrame, length: int = LENGTH, folder: str | None = None, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -196,9 +215,9 @@ def pack(docs: DataFrame, length: int = LENGTH, folder: str | None = None, shard
     idf[END] = 0
     shards = n * mean_length / shard_tokens
     if shards > 1:
-        # Terms of a few documents would scatter a subject over the shards. The spare partitions keep most from overflowing.
+        # Terms of a few documents would scatter a subject over the shards.
         common = np.where(frequency >= n / shards / 4, idf, 0)
-        tokens = by_topic(tokens, common, mean_length, math.ceil(1.25 * shards))
+        tokens = by_topic(tokens, common, mean_length, math.ceil(shards / SHARDS_PER_TASK), n)
     else:
         tokens = tokens.coalesce(1)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
