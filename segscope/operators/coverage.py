@@ -14,34 +14,31 @@ from pyspark.sql import functions as F
 
 from segscope.functions import half_away_round, month_index, ratio
 from segscope.operators.dimension import interest_names
+from segscope.operators.roles import INTERESTS, Roles
 
 MIN_PERIODS = 6
 
 
-def interest_months(dated: DataFrame) -> DataFrame:
+def interest_months(dated: DataFrame, roles: Roles = INTERESTS) -> DataFrame:
     """(client_id, interest_id, total_months, rows) for every non-null interest id."""
     return (
-        dated.where(F.col("interest_id").isNotNull())
-        .groupBy("client_id", "interest_id")
+        dated.where(F.col(roles.interest).isNotNull())
+        .groupBy(*roles.series)
         .agg(
-            F.count_distinct("month_year").alias("total_months"),
+            F.count_distinct(roles.month).alias("total_months"),
             F.count(F.lit(1)).alias("rows"),
         )
     )
 
 
-def established_keys(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def established_keys(dated: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS) -> DataFrame:
     """(client_id, interest_id) of interests present in at least ``min_periods`` months."""
-    return (
-        interest_months(dated)
-        .where(F.col("total_months") >= min_periods)
-        .select("client_id", "interest_id")
-    )
+    return interest_months(dated, roles).where(F.col("total_months") >= min_periods).select(*roles.series)
 
 
-def keep_established(dated: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def keep_established(dated: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS) -> DataFrame:
     """Dated rows of established interests, unchanged; null-id rows are dropped."""
-    kept = dated.join(established_keys(dated, min_periods), ["client_id", "interest_id"], "left_semi")
+    kept = dated.join(established_keys(dated, min_periods, roles), roles.series, "left_semi")
     return kept.select(*dated.columns)
 
 

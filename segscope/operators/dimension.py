@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segscope.operators.roles import INTERESTS, Roles
+
 MAP_COLUMNS = ["id", "interest_name", "interest_summary", "created_at", "last_modified"]
 
 
-def version_order() -> F.Column:
+def version_order(modified: str = "last_modified") -> F.Column:
     """Sort key of a map version: null last_modified first, then by time."""
-    return F.struct(F.col("last_modified").isNotNull(), F.col("last_modified"))
+    return F.struct(F.col(modified).isNotNull(), F.col(modified))
 
 
 def current_map(interest_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -35,9 +37,13 @@ def current_map(interest_map: DataFrame, columns: list[str] | None = None) -> Da
     )
 
 
-def interest_names(interest_map: DataFrame) -> DataFrame:
+def interest_names(interest_map: DataFrame, roles: Roles = INTERESTS) -> DataFrame:
     """(interest_id, interest_name) from each id's current row: the lookup every report joins."""
-    return current_map(interest_map, ["interest_name"]).select(F.col("id").alias("interest_id"), "interest_name")
+    rows = interest_map.where(F.col(roles.key).isNotNull())
+    if roles.version:
+        current = F.max_by(F.struct(roles.name), version_order(roles.version)).alias("v")
+        rows = rows.groupBy(roles.key).agg(current).select(roles.key, "v.*")
+    return rows.select(F.col(roles.key).alias(roles.interest), roles.name)
 
 
 def merge_versions(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 An interest is *established* for a client when its id has dated rows in at
 least ``min_periods`` distinct months, and *mapped* when the id is in the
 interest map.  Names come from each id's current map row.
+
+Every analysis takes the ``roles`` of its tables' columns, so it also runs on
+other tables than the interest measures; results keep the tables' own names.
 """
 
 from __future__ import annotations
@@ -14,35 +17,40 @@ from segscope.functions import half_away_round
 from segscope.operators.coverage import MIN_PERIODS, keep_established
 from segscope.operators.dimension import interest_names
 from segscope.operators.ranking import top_distinct, top_with_ties
+from segscope.operators.roles import INTERESTS, Roles
 
 
-def established_mapped(dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def established_mapped(
+    dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+) -> DataFrame:
     """Dated rows of established interests that the map knows."""
-    names = interest_names(interest_map).select("interest_id")
-    return keep_established(dated, min_periods).join(names, "interest_id", "left_semi")
+    names = interest_names(interest_map, roles).select(roles.interest)
+    return keep_established(dated, min_periods, roles).join(names, roles.interest, "left_semi")
 
 
-def peak_rows(dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame:
+def peak_rows(
+    dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+) -> DataFrame:
     """Each established mapped interest's months of highest composition, ties all kept."""
-    rows = established_mapped(dated, interest_map, min_periods).where(F.col("composition").isNotNull())
-    peaks = top_with_ties(rows, ["client_id", "interest_id"], F.desc("composition"), 1)
-    peaks = peaks.select("client_id", "interest_id", "month_year", "composition").distinct()
-    return peaks.join(interest_names(interest_map), "interest_id").select(
-        "client_id", "interest_id", "interest_name", "month_year", "composition"
+    rows = established_mapped(dated, interest_map, min_periods, roles).where(F.col(roles.value).isNotNull())
+    peaks = top_with_ties(rows, roles.series, F.desc(roles.value), 1)
+    peaks = peaks.select(*roles.series, roles.month, roles.value).distinct()
+    return peaks.join(interest_names(interest_map, roles), roles.interest).select(
+        *roles.series, roles.name, roles.month, roles.value
     )
 
 
-def top_bottom_peaks(peaks: DataFrame, n: int = 10) -> DataFrame:
+def top_bottom_peaks(peaks: DataFrame, n: int = 10, roles: Roles = INTERESTS) -> DataFrame:
     """Peak rows holding a client's n lowest (Bottom) or n highest (Top) distinct peak values.
 
     A row in both sets is Bottom.  The two cuts are separate branches so each
     keeps its pre-shuffle limit.
     """
-    key = ["client_id", "interest_id", "month_year"]
-    bottom = top_distinct(peaks, ["client_id"], F.asc("composition"), n).drop("_rank")
-    top = top_distinct(peaks, ["client_id"], F.desc("composition"), n).drop("_rank")
+    key = [*roles.series, roles.month]
+    bottom = top_distinct(peaks, [roles.client], F.asc(roles.value), n).drop("_rank")
+    top = top_distinct(peaks, [roles.client], F.desc(roles.value), n).drop("_rank")
     top = top.join(bottom.select(*key), key, "left_anti")
-    cols = ["client_id", "category", "interest_id", "interest_name", "month_year", "composition"]
+    cols = [roles.client, "category", roles.interest, roles.name, roles.month, roles.value]
     return (
         bottom.withColumn("category", F.lit("Bottom"))
         .select(*cols)
@@ -52,7 +60,7 @@ def top_bottom_peaks(peaks: DataFrame, n: int = 10) -> DataFrame:
 
 
 def best_average_rank(
-    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Established mapped interests with the n lowest mean rankings, plus ties.
 
@@ -60,33 +68,31 @@ def best_average_rank(
     split a true tie; the output mean is unrounded.
     """
     means = (
-        established_mapped(dated, interest_map, min_periods)
-        .groupBy("client_id", "interest_id")
-        .agg(F.avg("ranking").alias("avg_ranking"))
+        established_mapped(dated, interest_map, min_periods, roles)
+        .groupBy(*roles.series)
+        .agg(F.avg(roles.ranking).alias("avg_ranking"))
         .where(F.col("avg_ranking").isNotNull())
     )
-    best = top_with_ties(means, ["client_id"], F.asc(F.round("avg_ranking", 9)), n)
-    return best.join(interest_names(interest_map), "interest_id").select(
-        "client_id", "interest_id", "interest_name", "avg_ranking"
-    )
+    best = top_with_ties(means, [roles.client], F.asc(F.round("avg_ranking", 9)), n)
+    return best.join(interest_names(interest_map, roles), roles.interest).select(*roles.series, roles.name, "avg_ranking")
 
 
-def most_volatile(dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS) -> DataFrame:
+def most_volatile(
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+) -> DataFrame:
     """Established mapped interests whose percentile varies most, cut on the rounded deviation."""
     devs = (
-        established_mapped(dated, interest_map, min_periods)
-        .groupBy("client_id", "interest_id")
-        .agg(half_away_round(F.stddev_samp("percentile_ranking")).alias("standard_dev"))
+        established_mapped(dated, interest_map, min_periods, roles)
+        .groupBy(*roles.series)
+        .agg(half_away_round(F.stddev_samp(roles.percentile)).alias("standard_dev"))
         .where(F.col("standard_dev").isNotNull())
     )
-    top = top_with_ties(devs, ["client_id"], F.desc("standard_dev"), n)
-    return top.join(interest_names(interest_map), "interest_id").select(
-        "client_id", "interest_id", "interest_name", "standard_dev"
-    )
+    top = top_with_ties(devs, [roles.client], F.desc("standard_dev"), n)
+    return top.join(interest_names(interest_map, roles), roles.interest).select(*roles.series, roles.name, "standard_dev")
 
 
 def volatile_extremes(
-    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Lowest and highest percentile, with their earliest months, of the most volatile interests.
 
@@ -95,10 +101,10 @@ def volatile_extremes(
     extremes come from the same aggregation as the deviation, so the fact is
     not joined again after the cut.
     """
-    pr, m = F.col("percentile_ranking"), F.col("month_year")
+    pr, m = F.col(roles.percentile), F.col(roles.month)
     stats = (
-        keep_established(dated, min_periods)
-        .groupBy("client_id", "interest_id")
+        keep_established(dated, min_periods, roles)
+        .groupBy(*roles.series)
         .agg(
             F.stddev_samp(pr).alias("dev"),
             F.min(pr).alias("min_percentile_rank"),
@@ -108,11 +114,10 @@ def volatile_extremes(
         )
         .where(F.col("dev").isNotNull())
     )
-    top = top_with_ties(stats, ["client_id"], F.desc(F.round("dev", 9)), n)
-    return top.join(interest_names(interest_map), "interest_id").select(
-        "client_id",
-        "interest_id",
-        "interest_name",
+    top = top_with_ties(stats, [roles.client], F.desc(F.round("dev", 9)), n)
+    return top.join(interest_names(interest_map, roles), roles.interest).select(
+        *roles.series,
+        roles.name,
         "min_percentile_rank",
         "max_percentile_rank",
         "min_percentile_rank_month",
@@ -120,21 +125,21 @@ def volatile_extremes(
     )
 
 
-def audience_profile(top_bottom: DataFrame, best_rank: DataFrame) -> DataFrame:
+def audience_profile(top_bottom: DataFrame, best_rank: DataFrame, roles: Roles = INTERESTS) -> DataFrame:
     """Interests to show (top peaks, best mean ranks) and to avoid (bottom peaks), per client."""
-    cols = ["client_id", "advice", "reason", "interest_id", "interest_name"]
+    cols = [roles.client, "advice", "reason", roles.interest, roles.name]
     peaks = top_bottom.select(
-        "client_id",
+        roles.client,
         F.when(F.col("category") == "Top", "show").otherwise("avoid").alias("advice"),
         F.when(F.col("category") == "Top", "top_peak").otherwise("bottom_peak").alias("reason"),
-        "interest_id",
-        "interest_name",
+        roles.interest,
+        roles.name,
     )
     ranks = best_rank.select(
-        "client_id",
+        roles.client,
         F.lit("show").alias("advice"),
         F.lit("best_average_rank").alias("reason"),
-        "interest_id",
-        "interest_name",
+        roles.interest,
+        roles.name,
     )
     return peaks.select(*cols).unionByName(ranks.select(*cols)).distinct()

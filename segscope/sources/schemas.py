@@ -69,6 +69,14 @@ METRIC_REVISIONS = T.StructType(
     ]
 )
 
+# Sales tables; only the columns that the analyses read.
+LINEITEM = T.StructType([T.StructField("l_orderkey", _L), T.StructField("l_partkey", _L), T.StructField("l_extendedprice", _D)])
+ORDERS = T.StructType(
+    [T.StructField("o_orderkey", _L), T.StructField("o_custkey", _L), T.StructField("o_orderdate", T.TimestampNTZType())]
+)
+CUSTOMER = T.StructType([T.StructField("c_custkey", _L), T.StructField("c_mktsegment", _S)])
+PART = T.StructType([T.StructField("p_partkey", _L), T.StructField("p_name", _S)])
+
 # The cleansed fact: the raw layout with month_year rebuilt as a DATE.
 CLEAN_METRICS = T.StructType(
     [
@@ -83,6 +91,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "client_audience": CLIENT_AUDIENCE,
     "interest_events": INTEREST_EVENTS,
     "metric_revisions": METRIC_REVISIONS,
+    "lineitem": LINEITEM,
+    "orders": ORDERS,
+    "customer": CUSTOMER,
+    "part": PART,
 }
 
 # Column order of the cleansed fact, used wherever a step must emit that layout.

@@ -1,7 +1,7 @@
 """Every named analysis with its (spark, data_dir) function."""
 
 from segscope import streaming
-from segscope.plans import cleansing, coverage, events, index, jobs, segments, trends
+from segscope.plans import cleansing, coverage, events, index, jobs, sales, segments, trends
 
 ANALYSES = {
     "rebuild_period": cleansing.rebuild_period,
@@ -36,6 +36,7 @@ ANALYSES = {
     "most_volatile": segments.most_volatile,
     "volatile_extremes": segments.volatile_extremes,
     "audience_profile": segments.audience_profile,
+    "product_sales_peaks": sales.product_sales_peaks,
     "segment_report_job": jobs.segment_report_job,
     "decline_profile": segments.decline_profile,
     "with_avg_composition": index.with_avg_composition,
