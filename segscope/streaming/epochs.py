@@ -1,56 +1,36 @@
-"""Deliveries of a stream, appended batch by batch and read back as one table."""
+"""Tables that a stream writes batch by batch, and the query that drives them."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from segscope.operators.events import dedupe_events
-from segscope.sources import stream_table
-from segscope.sources.schemas import INTEREST_EVENTS
-
 
 class EpochTable:
     """A table written one folder per micro-batch epoch, replay-safe.
 
     ``write`` overwrites the folder of its epoch, so a replayed epoch
     replaces its own earlier partial output instead of adding to it.
-    ``read`` returns the rows of all epochs.
+    ``read`` returns the rows of all epochs, with their ``epoch``.  Rows can be
+    divided further by ``folder``, one of their columns; filters on it and on
+    ``epoch`` skip files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, folder: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.folder = folder
+        self.write(spark.createDataFrame([], schema), -1)  # so that there is a table before any batch
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+        rows = df.select(*self.schema.fieldNames())
+        writer = rows.hint("rebalance", self.folder).write.partitionBy(self.folder) if self.folder else rows.write
+        writer.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.root)
-
-
-def store_deliveries(
-    spark: SparkSession,
-    events_path: str,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> DataFrame:
-    """Append the event stream to a table in ``out_dir``; return all deliveries stored so far.
-
-    A batch only drops copies within itself and never reads earlier ones, so its cost depends
-    on its own size alone. Which copy of an event came first is decided when the table is
-    read. Results therefore don't depend on batches, restarts or the order of files.
-    """
-    deliveries = EpochTable(spark, os.path.join(out_dir, "deliveries"), INTEREST_EVENTS)
-    deliveries.write(spark.createDataFrame([], INTEREST_EVENTS), -1)  # so that there is a table before any batch
-    stream = stream_table(spark, events_path, "interest_events", max_files_per_trigger)
-    run_stream(stream, lambda batch, epoch: deliveries.write(dedupe_events(batch), epoch),
-               os.path.join(out_dir, "_checkpoint"), available_now)
-    return deliveries.read()
+        schema = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.root).select(*schema.fieldNames())
 
 
 def run_stream(stream: DataFrame, process, checkpoint: str, available_now: bool = True):

@@ -32,8 +32,6 @@ def ingest_events(
     usable = F.col("customer_id").isNotNull() & F.col("interest_id").isNotNull()
     parts = {"clean": usable, "quarantine": ~usable}
     stored = {name: EpochTable(spark, os.path.join(out_dir, "deliveries", name), INTEREST_EVENTS) for name in parts}
-    for table in stored.values():
-        table.write(spark.createDataFrame([], INTEREST_EVENTS), -1)  # so that there is a table before any batch
 
     def process(batch: DataFrame, epoch: int) -> None:
         for name, rows in parts.items():

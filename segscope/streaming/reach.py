@@ -1,59 +1,60 @@
-"""Incremental monthly reach per client and interest from the event stream.
+"""Monthly reach per client and interest from the event stream.
 
 A month *closes* seven days after it ends.  An event is taken at its first
 delivery; it counts when that delivery has a customer and an interest,
 happened inside the analysed months, and was received no later than its
-month's close.  The rule is per event, so it does not depend on how the
-stream is cut into batches or ordered: each batch
-only appends its deliveries, and the reach is counted from all of them when it
-is read. After its close a month changes only if a delivery from before the
-close reaches the stream late.
+month's close.  A month's rows are written once it has closed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from segscope.functions import utc_month_end
-from segscope.operators.events import customer_lists, dedupe_events, in_analysed_months, list_sizes
+from segscope.functions import utc_month, utc_month_end
+from segscope.operators.events import customer_lists, in_analysed_months, list_sizes
 from segscope.sources import read_table, table_path
-from segscope.streaming.epochs import store_deliveries
+from segscope.streaming.periods import Periods, PeriodStream
 
 ALLOWANCE_DAYS = 7
 
+SCHEMA = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("interest_id", T.LongType()),
+        T.StructField("month_year", T.DateType()),
+        T.StructField("reach", T.LongType()),
+        T.StructField("composition", T.DoubleType()),
+    ]
+)
 
-def _close(month: F.Column) -> F.Column:
+
+def _close(month: Column) -> Column:
     return utc_month_end(month) + F.expr(f"INTERVAL {ALLOWANCE_DAYS} DAYS")
 
 
-def _reach(touches: DataFrame, sizes: DataFrame) -> DataFrame:
-    reach = touches.distinct().groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
-    return reach.join(sizes, "client_id").select(
-        "client_id",
-        "interest_id",
-        "month_year",
-        "reach",
-        (F.col("reach") * 100.0 / F.col("list_size")).alias("composition"),
-    )
+def monthly_reach(spark: SparkSession, audience: DataFrame, out_dir: str) -> PeriodStream:
+    """The monthly reach of the customers on the lists in ``audience``, kept up to date in ``out_dir``."""
+
+    def count(first: DataFrame) -> DataFrame:
+        counted = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
+        touches = counted.select("client_id", "interest_id", "customer_id", "month_year")
+        touches = touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi").distinct()
+        reach = touches.groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
+        composition = F.col("reach") * 100.0 / F.col("list_size")
+        return reach.join(list_sizes(audience), "client_id").withColumn("composition", composition).select(*SCHEMA.fieldNames())
+
+    return PeriodStream(spark, out_dir, Periods("month_year", utc_month, _close, utc_month, _close, count), SCHEMA)
 
 
 def monthly_reach_stream(
-    spark: SparkSession,
-    events_path: str,
-    audience: DataFrame,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, events_path: str, audience: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the incremental reach from ``events_path`` into ``out_dir``.
-
-    Returns the reach of closed months and, as it stands, of months still open.
-    """
-    first = dedupe_events(store_deliveries(spark, events_path, out_dir, max_files_per_trigger, available_now))
-    counted = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
-    touches = counted.select("client_id", "interest_id", "customer_id", "month_year")
-    return _reach(touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi"), list_sizes(audience))
+    """Process the files of ``events_path`` that are new to ``out_dir``; return the reach of all months so far."""
+    reach = monthly_reach(spark, audience, out_dir)
+    reach.start(events_path, max_files_per_trigger)
+    return reach.read()
 
 
 def stream_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

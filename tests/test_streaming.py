@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 
 from segscope.operators.sql import load
 from segscope.sources import read_table
-from segscope.streaming import ingest_events, monthly_reach_stream, source_counts_stream
+from segscope.streaming import ingest_events, monthly_reach, monthly_reach_stream, source_counts, source_counts_stream
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
 
@@ -104,3 +105,48 @@ def test_counts_and_reach_do_not_depend_on_batches_or_file_order(spark):
         assert_same(reach, con, load("stream_monthly_reach"))
         counts = source_counts_stream(spark, src, tempfile.mkdtemp(prefix="counts-"), max_files_per_trigger=1)
         assert_same(counts, con, load("stream_source_counts"))
+
+
+def _event(event_id: int, when: str, received: str, customer: int = 1) -> tuple:
+    at, seen = (dt.datetime.fromisoformat(f"{t}+00:00") for t in (when, received))
+    return (event_id, "a", customer, 7, at, seen, "web")
+
+
+def _feed(spark, folder: str, *rows: tuple) -> None:
+    """Add one file with made-up events to a stream's folder."""
+    columns = "event_id long, client_id string, customer_id long, interest_id long, event_ts timestamp, received_ts timestamp, source string"
+    spark.createDataFrame(list(rows), columns).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_months_and_hours_are_written_when_they_close_and_again_for_earlier_copies(spark):
+    src = tempfile.mkdtemp(prefix="events-")
+    audience = spark.createDataFrame([("a", k, None) for k in range(1, 5)], "client_id string, customer_id long, added_at timestamp")
+    reach, hours = monthly_reach(spark, audience, tempfile.mkdtemp()), source_counts(spark, tempfile.mkdtemp())
+
+    def after(*rows: tuple) -> tuple[list, list]:
+        _feed(spark, src, *rows)
+        for stream in (reach, hours):
+            stream.start(src)
+        months = [(row["month_year"].month, row["reach"]) for row in reach.final().orderBy("month_year").collect()]
+        return months, sorted(row["events"] for row in hours.final().collect())
+
+    assert after(_event(1, "2023-05-10 10:00", "2023-05-10 10:01")) == ([], [])
+    assert after(_event(2, "2023-05-10 12:00", "2023-05-10 12:01", 2)) == ([], [1])
+    assert after(_event(3, "2023-06-07 12:00", "2023-06-07 12:01")) == ([], [1, 1])
+    assert after(_event(4, "2023-06-08 12:00", "2023-06-08 12:01", 2)) == ([(5, 2)], [1, 1, 1])
+    # An event of May that was received in time, but in a file that the stream sees late.
+    assert after(_event(5, "2023-05-10 10:30", "2023-05-10 10:31", 3)) == ([(5, 3)], [1, 1, 2])
+    # An earlier copy without a listed customer takes the place of event 2.
+    assert after(_event(2, "2023-05-10 12:00", "2023-05-10 11:59", 99)) == ([(5, 2)], [1, 1, 2])
+    assert {(row["month_year"].month, row["reach"]) for row in reach.read().collect()} == {(5, 2), (6, 2)}
+
+
+def test_a_running_stream_can_be_read_at_any_time(spark):
+    src, hours = tempfile.mkdtemp(prefix="events-"), source_counts(spark, tempfile.mkdtemp())
+    _feed(spark, src, _event(1, "2023-05-10 10:00", "2023-05-10 10:01"), _event(2, "2023-05-10 15:00", "2023-05-10 15:01"))
+    query = hours.start(src, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert hours.final().count() == 1 and hours.read().count() == 2
+    finally:
+        query.stop()
