@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -138,3 +139,39 @@ def test_database_export_is_imported_whole(spark):
     assert _rows(read_table(spark, loaded, "interest_map")) == _rows(imap)
     assert _rows(read_table(spark, loaded, "interest_metrics")) == _rows(
         raw.withColumn("month_year", F.expr("nullif(month_year, 'NULL')")))
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark):
+    rng = random.Random(1)
+    texts = ["", "plain", "two\nlines", 'say ""hi""', "a,b", " padded ", "\r\n\n", "NULL", "long " * 300 + "\n" * 40]
+    rows = [(k, rng.choice(texts), rng.choice(texts)) for k in range(600)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "interest_map")
+    with open(path, "w", newline="") as f:
+        f.write("id,interest_name,interest_summary,created_at,last_modified\n")
+        for k, name, summary in rows:
+            # Made-up rows: texts without special characters are quoted only now and then, also empty ones.
+            cells = [x if x in ("", "plain", "NULL", " padded ") and rng.random() < 0.5 else f'"{x}"' for x in (name, summary)]
+            f.write(f"{k},{cells[0]},{cells[1]},2023-01-02 03:04:05.1234560,NULL\n" + "\n" * (k % 50 == 0))
+    expected = [(k, *(None if x == "NULL" else x.replace('""', '"') for x in texts)) for k, *texts in rows]
+    sizes = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        for size in ("134217728", "3000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1")
+            loaded = read_csv_table(spark, path, "interest_map", "NULL")
+            assert (loaded.rdd.getNumPartitions() > 50) == (size == "3000")
+            found = loaded.orderBy("id").collect()
+            assert [tuple(row[:3]) for row in found] == expected
+            assert {(str(row["created_at"]), row["last_modified"]) for row in found} == {("2023-01-02 03:04:05.123456", None)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", sizes[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", sizes[1])
+
+
+def test_empty_values_of_an_export(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export.csv")
+    with open(path, "w", newline="") as f:
+        f.write('client_id,month,year,month_year,interest_id,composition,index_value,ranking,percentile_ranking\r\n')
+        f.write('c1,1,2023,,5,1.5,,2,3\r\nc2,"NULL",2023,"",5,1e-3,NULL,2,\r\n')
+    found = [tuple(row) for row in read_csv_table(spark, path, "interest_metrics", "NULL").orderBy("client_id").collect()]
+    assert found == [("c1", 1, 2023, "", 5, 1.5, None, 2, 3.0), ("c2", None, 2023, "", 5, 0.001, None, 2, None)]
