@@ -16,8 +16,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from segscope.operators import cleansing, coverage, dimension, engagement, events, index, quality, revisions, segments
+from segscope.operators import cleansing, coverage, dimension, engagement, events, index, periods, quality, revisions, segments
 from segscope.sources import ReportStore, fingerprint, read_csv_table, read_table, table_path, work_root
 from segscope.sources.schemas import CLEAN_METRICS, FACT_COLUMNS
 
@@ -202,11 +203,21 @@ def import_database_export(spark: SparkSession, export_dir: str, null_mark: str
     """
     data_dir = fresh_folder(spark, "import")
     for name in ("interest_metrics", "interest_map"):
-        loaded = read_csv_table(spark, os.path.join(export_dir, name), name, null_mark, line_breaks=True)
+        loaded = read_csv_table(spark, os.path.join(export_dir, name), name, null_mark)
         loaded.write.parquet(table_path(data_dir, name))
     return data_dir
 
 
+def reach_by_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write who touched what in each month; return the exact reach of months, quarters, years and the whole span."""
+    ev, aud = (read_table(spark, data_dir, name) for name in ("interest_events", "client_audience"))
+    store = report_store(spark, "reach_by_period", out_dir, ev, aud)
+    schema = StructType([ev.schema["client_id"], ev.schema["interest_id"], ev.schema["customer_id"], CLEAN_METRICS["month_year"]])
+    if not store.is_complete("monthly_touches"):
+        store.write("monthly_touches", events.listed_touches(ev, aud), partition_by=["month_year"])
+    return periods.reach_by_period(store.read("monthly_touches", schema), events.list_sizes(aud))
+
+
 def campaign_audience_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each client's target lists: listed customers who touched an interest worth showing."""
     raw, imap = (read_table(spark, data_dir, name) for name in ("interest_metrics", "interest_map"))

@@ -52,6 +52,7 @@ ANALYSES = {
     "ranking_consistency_check": index.ranking_consistency_check,
     "derive_composition": events.derive_composition,
     "build_metrics_from_events": jobs.build_metrics_from_events,
+    "reach_by_period": jobs.reach_by_period,
     "stream_monthly_reach": streaming.stream_monthly_reach,
     "monthly_active_customers": events.monthly_active_customers,
     "audience_overlap": events.audience_overlap,
