@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segscope.llm.tables import stored
 from segscope.llm.textarrays import LOWER_ASCII, SubstringHashes, Texts, chunks, flat_texts, runs
 
 #: Everyday insults in English, German, French and Spanish; each word is a voter.
@@ -110,19 +111,47 @@ def _is_pattern(n: int) -> np.ndarray:
     return (np.arange(n) >= len(LEXICON)) & (np.arange(n) < FIXED)
 
 
-def find_beginnings(sets: list[np.ndarray], toxic: np.ndarray, explained: np.ndarray) -> np.ndarray:
+def _sets(texts: Texts) -> list[np.ndarray]:
+    """The distinct word beginnings of each text, sorted."""
+    starts, ends = runs(texts, _LETTER[texts.data])
+    owner = texts.owner(starts)
+    pairs = [(owner[some], hashes) for some, hashes in _beginnings(texts, starts, ends, BEGINNINGS)]
+    owners, hashes = (np.concatenate(x) for x in zip(*pairs))
+    order = np.lexsort((hashes, owners))
+    cuts = np.searchsorted(owners[order], np.arange(len(texts) + 1))
+    return [np.unique(hashes[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def find_beginnings(sample: DataFrame) -> np.ndarray:
     """Word beginnings that explain toxic texts and are rare in the others.
 
-    ``sets`` has each sample text's distinct beginnings. The one that occurs in most toxic
-    texts not yet explained is taken, again and again, the shortest first among equals.
+    ``sample`` has ``toxic`` and ``text``. Of its toxic texts, the one beginning that occurs in
+    most of those not yet explained is taken, again and again, the shortest first among equals.
+    Only toxic texts' beginnings reach the driver; in other texts they are counted where these are.
     """
-    none = np.zeros(0, np.uint64)
-    values, counts = np.unique(np.concatenate([none, *(x for x, y in zip(sets, toxic) if y)]), return_counts=True)
-    others, other_counts = np.unique(np.concatenate([none, *(x for x, y in zip(sets, toxic) if not y)]), return_counts=True)
-    _, at, spot = np.intersect1d(values, others, assume_unique=True, return_indices=True)
-    counts[at] -= TOXIC_PER_OTHER * other_counts[spot]
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            texts = flat_texts(part.column("text"))
+            explained = votes(texts, np.zeros(0, np.uint64))[:, : len(LEXICON)].any(axis=1)
+            yield pa.record_batch([pa.array(explained), pa.array([x.tobytes() for x in _sets(texts)], pa.binary())], ["explained", "beginnings"])
+
+    rows = sample.where("toxic = 1").select("text").mapInArrow(look, "explained boolean, beginnings binary").toArrow()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["beginnings"]]
+    values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+    values, counts = values[counts >= SUPPORT], counts[counts >= SUPPORT]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            found = np.concatenate([np.zeros(0, np.uint64), *_sets(flat_texts(part.column("text")))])
+            spot = np.searchsorted(values, found[np.isin(found, values)])
+            seen, n = np.unique(spot, return_counts=True)
+            yield pa.record_batch([pa.array(seen, pa.int64()), pa.array(n, pa.int64())], ["spot", "n"])
+
+    others = sample.where("toxic = 0").select("text").mapInArrow(count, "spot long, n long").groupBy("spot").agg(F.sum("n").alias("n")).toArrow()
+    counts[others["spot"].to_numpy()] -= TOXIC_PER_OTHER * others["n"].to_numpy()
     telling = values[counts >= 0]
-    open_sets = [x[np.isin(x, telling)] for x, y, z in zip(sets, toxic, explained) if y and not z]
+    open_sets = [x[np.isin(x, telling)] for x, explained in zip(sets, rows["explained"].to_pylist()) if not explained]
     chosen = []
     while open_sets:
         values, counts = np.unique(np.concatenate(open_sets), return_counts=True)
@@ -218,33 +247,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     Rows with a null label are left out. Without any labels every text scores low.
     """
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            texts = flat_texts(part.column("text"))
-            starts, ends = runs(texts, _LETTER[texts.data])
-            owner = texts.owner(starts)
-            pairs = [(owner[some], hashes) for some, hashes in _beginnings(texts, starts, ends, BEGINNINGS)]
-            owners, hashes = (np.concatenate(x) for x in zip(*pairs))
-            order = np.lexsort((hashes, owners))
-            cuts = np.searchsorted(owners[order], np.arange(len(texts) + 1))
-            sets = [np.unique(hashes[order[a:b]]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            fired = [row.tobytes() for row in votes(texts, np.zeros(0, np.uint64))]
-            yield pa.record_batch([part.column("toxic"), pa.array(fired, pa.binary()), pa.array(sets, pa.binary())],
-                                  ["toxic", "votes", "beginnings"])
-
     chosen = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("toxic", "text").mapInArrow(look, "toxic int, votes binary, beginnings binary").toArrow()
-    if not rows.num_rows:
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled-sample")
+    beginnings = find_beginnings(rows)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            fired = [row.tobytes() for row in votes(flat_texts(part.column("text")), beginnings)]
+            yield pa.record_batch([part.column("toxic"), pa.array(fired, pa.binary())], ["toxic", "votes"])
+
+    seen = rows.mapInArrow(vote, "toxic int, votes binary").toArrow()
+    if not seen.num_rows:
         return Classifier(np.zeros(0, np.uint64), np.append(-5.0, np.zeros(FIXED + 2)))
-    fired = np.frombuffer(b"".join(rows["votes"].to_pylist()), np.int8).reshape(-1, FIXED)
-    toxic = rows["toxic"].to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["beginnings"]]
-    beginnings = find_beginnings(sets, toxic == 1, fired[:, : len(LEXICON)].any(axis=1))
-    known = np.array([np.isin(beginnings, x) for x in sets], dtype=np.int8).reshape(len(sets), -1)
-    fired = np.hstack([fired, known])
-    return Classifier(beginnings, fit_classifier(fired, likely_labels(fired, toxic)))
+    fired = np.frombuffer(b"".join(seen["votes"].to_pylist()), np.int8).reshape(seen.num_rows, -1)
+    return Classifier(beginnings, fit_classifier(fired, likely_labels(fired, seen["toxic"].to_numpy())))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
