@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -135,12 +135,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_confirmed(percent)("s_a", "s_b")).select("a", "b")
 
 
+def _size_class(size: Column) -> Column:
+    """Numbers below 64 are classes of their own; larger ones share a class with those up to 1/32 above."""
+    shift = F.greatest(F.length(F.bin(size)) - 6, F.lit(0))
+    return shift * 32 + F.call_function("shiftright", size, shift)
+
+
 def _pairs_by_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of texts of different components, none of which is missing if it is similar enough.
 
     With all shingles in one order, the rarest first, two similar texts have one of their first
     few in common: so few that the rest alone is too small an intersection. ``rank`` counts the
-    shingles before, which bounds the intersection from a common shingle on.
+    shingles before, which bounds the intersection from a common shingle on, and so the sizes
+    that a partner can have. Texts meet by shingle and size: the larger one looks for the sizes
+    still possible, so that texts of one template that differ too much never form pairs.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +163,17 @@ def _pairs_by_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
     alone = F.col("n_shingles") - F.count("*").over(Window.partitionBy("doc_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle")) - 1
     first = shared.withColumn("rank", alone + place).where(F.col("rank") * 100 <= F.col("n_shingles") * (100 - percent))
+    n, rank = F.col("n_shingles"), F.col("rank")
+    low = F.ceil(n * percent / 100)
+    high = F.least(n, F.floor((n - rank) * (100 + percent) / percent) - n)
+    larger = first.where(low <= high).withColumn("class", F.explode(F.sequence(_size_class(low), _size_class(high))))
+    smaller = first.where(rank * (100 + percent) <= n * (100 - percent)).withColumn("class", _size_class(n))
     names = ["doc_id", "component", "n_shingles", "rank"]
-    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in names)) for x in "ab")
+    one, other = (side.select("shingle", "class", *(F.col(c).alias(f"{c}_{x}") for c in names))
+                  for side, x in ((larger, "a"), (smaller, "b")))
     most = F.least(F.col("n_shingles_a") - F.col("rank_a"), F.col("n_shingles_b") - F.col("rank_b"))
-    pairs = one.join(other, "shingle").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+    pairs = one.join(other, ["shingle", "class"]).where(
+        (F.struct("n_shingles_a", "doc_id_a") > F.struct("n_shingles_b", "doc_id_b")) & (F.col("component_a") != F.col("component_b"))
         & (most * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - most) * percent))
     return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
