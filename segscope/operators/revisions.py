@@ -54,6 +54,15 @@ def merge_metric_revisions(dated: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.select(*FACT_COLUMNS).unionByName(upserts.select(*FACT_COLUMNS))
 
 
+def changed_keys(dated: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per month, how many keys have other rows after a merge of ``revisions``; repeats and nulls compared too."""
+    touched = dated.join(winning_revisions(revisions).select(*KEY), KEY, "left_semi").select(*FACT_COLUMNS)
+    both = touched.withColumn("n", F.lit(1)).unionByName(
+        merge_metric_revisions(touched, revisions).withColumn("n", F.lit(-1)))
+    differing = both.groupBy(*FACT_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+    return differing.select(*KEY).distinct().groupBy("month_year").agg(F.count("*").alias("changed_keys"))
+
+
 def revision_summary(dated: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per client with revisions: read, ignored, keys revised, winners by action and new keys."""
     distinct = revisions.dropDuplicates(["revision_id"])

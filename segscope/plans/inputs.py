@@ -29,5 +29,9 @@ def audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "client_audience")
 
 
+def former_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "former_audience")
+
+
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_revisions")

@@ -8,7 +8,7 @@ from segscope.sources.tables import (
     table_path,
     stream_table,
 )
-from segscope.sources.store import ReportStore, cut_lineage, fingerprint, work_root
+from segscope.sources.store import ReportStore, cut_lineage, fingerprint, row_digest, work_root
 
 __all__ = [
     "SCHEMAS",
@@ -22,4 +22,5 @@ __all__ = [
     "work_root",
     "cut_lineage",
     "fingerprint",
+    "row_digest",
 ]

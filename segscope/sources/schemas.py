@@ -42,6 +42,8 @@ CLIENT_AUDIENCE = T.StructType(
     ]
 )
 
+FORMER_AUDIENCE = T.StructType([*CLIENT_AUDIENCE.fields, T.StructField("removed_at", T.TimestampType()), T.StructField("reason", _S)])
+
 INTEREST_EVENTS = T.StructType(
     [
         T.StructField("event_id", _L),
@@ -89,6 +91,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "interest_metrics": INTEREST_METRICS,
     "interest_map": INTEREST_MAP,
     "client_audience": CLIENT_AUDIENCE,
+    "former_audience": FORMER_AUDIENCE,
     "interest_events": INTEREST_EVENTS,
     "metric_revisions": METRIC_REVISIONS,
     "lineitem": LINEITEM,

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,12 +46,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_digest(table: DataFrame) -> Column:
+    """A number for each row of a table, made to be summed; nulls count."""
+    return F.xxhash64(*table.columns, *(F.col(c).isNull() for c in table.columns)).cast("decimal(38,0)")
+
+
 def fingerprint(*tables: DataFrame) -> str:
     """A digest of all rows of some tables: the same for the same rows in any order."""
     found = []
     for table in tables:
-        row = F.xxhash64(*table.columns, *(F.col(c).isNull() for c in table.columns))
-        found.append(tuple(table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()))
+        found.append(tuple(table.agg(F.count("*"), F.sum(row_digest(table))).first()))
     return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
 
 
@@ -102,7 +106,7 @@ class ReportStore:
             self.write(name, build(), partition_by)
         return self.read(name)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The committed report; a partitioned one that may be empty needs its ``schema``."""
         path = self._committed(name)
         if path is None:

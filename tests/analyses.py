@@ -1,7 +1,7 @@
 """Every named analysis with its (spark, data_dir) function."""
 
 from segscope import streaming
-from segscope.plans import cleansing, coverage, events, index, jobs, sales, segments, trends
+from segscope.plans import cleansing, coverage, customers, events, index, jobs, sales, segments, trends
 
 ANALYSES = {
     "rebuild_period": cleansing.rebuild_period,
@@ -78,4 +78,8 @@ ANALYSES = {
     "late_event_restatements": events.late_event_restatements,
     "restatement_impact_report": index.restatement_impact_report,
     "campaign_audience_export": jobs.campaign_audience_export,
+    "past_list_composition": customers.past_list_composition,
+    "reconcile_measures_with_events": customers.reconcile_measures_with_events,
+    "interest_journeys": customers.interest_journeys,
+    "erase_customers": customers.erase_customers,
 }

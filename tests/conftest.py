@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["interest_metrics", "interest_map", "client_audience", "interest_events", "metric_revisions",
+TABLES = ["interest_metrics", "interest_map", "client_audience", "former_audience", "interest_events", "metric_revisions",
           "lineitem", "orders", "customer", "part"]
 
 
