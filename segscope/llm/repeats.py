@@ -187,11 +187,11 @@ def _joined(group: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(np.frombuffer(b"".join(_unpack.decompress(x) for x in group[name].to_pylist() if x), kind) for name, kind in _COLUMNS.items())
 
 
-def _by_bucket(buckets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with its entries."""
     order = np.argsort(buckets, kind="stable")
-    cuts = np.searchsorted(buckets[order], np.arange(count + 1))
-    for k in np.flatnonzero(np.diff(cuts)).tolist():
-        yield k, order[cuts[k] : cuts[k + 1]]
+    found, cuts = np.unique(buckets[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, cuts[1:]))
 
 
 def _by_doc(docs: np.ndarray, *columns: np.ndarray) -> pa.Table:
@@ -237,7 +237,7 @@ def _shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             if len(shared):
                 yield _row(-1 - (int(ids[0]) + number) % buckets, hashes=hashes[shared].astype(np.uint32), docs=ids[shared])
             some = np.sort(np.concatenate([np.flatnonzero(~known[key]), entry[known]]))
-            for k, at in _by_bucket(_bucket(hashes[some], buckets), buckets):
+            for k, at in _by_bucket(_bucket(hashes[some], buckets)):
                 yield _row(k, hashes=hashes[some[at]].astype(np.uint32), docs=ids[some[at]])
 
     def meet(group: pa.Table) -> pa.Table:
@@ -281,7 +281,7 @@ def _repeated_windows(docs: DataFrame, shared: DataFrame, buckets: int, length:
             if len(settled):
                 yield _row(-1 - (int(ids[0]) + number) % buckets, docs=ids[settled], starts=starts[settled], sizes=sizes[settled])
             some = np.flatnonzero(~later)
-            for k, at in _by_bucket(_bucket(hashes[some], buckets), buckets):
+            for k, at in _by_bucket(_bucket(hashes[some], buckets)):
                 at = some[at]
                 yield _row(k, docs=ids[at], starts=starts[at], sizes=sizes[at], data=_slices(texts.data, places[at], sizes[at] + length - 1))
 
