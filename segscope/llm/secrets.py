@@ -5,7 +5,7 @@ hexadecimal strings. Besides these, every string of 20 or more token characters
 scanned with a sliding window of 20 characters. Per character class (hexadecimal, or
 digits with lower-case, upper-case or both kinds of letters) the window's Shannon entropy is kept up to date from its character
 counts as it moves by one; the strings where it passes the class's limit are reported,
-unless an allow-list pattern matches them.
+unless an allow-list pattern matches them. Letters of one case alone count as a word.
 """
 
 from __future__ import annotations
@@ -39,10 +39,12 @@ WINDOW = 20
 #: alphabets repeat more. About one in a hundred random strings of 20 characters stays below its limit, of hexadecimal ones three.
 ENTROPY_LIMITS = {"hexadecimal": 3.0, "lower": 3.4, "upper": 3.3, "mixed": 3.6}
 
+#: Letters as in ``word``, ``NAME`` or ``joinedWords``; random letters of both cases soon have a small one alone among capitals.
+_LETTERS = "[a-z]*([A-Z]+[a-z]{2,}|As|At|By|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)*[A-Z]*"
 #: Strings that look random and are no secrets: UUIDs, paths, words and short numbers joined by marks, plain numbers.
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"[/_=+-]*(([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})[/_=+-]+)*([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})?"),
+    re.compile(f"({_LETTERS}[0-9]{{0,4}}[/_=+-])*{_LETTERS}[0-9]{{0,4}}"),
     re.compile(r"[0-9/_=+-]+"),
 ]
 
