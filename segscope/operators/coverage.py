@@ -36,8 +36,13 @@ def established_keys(dated: DataFrame, min_periods: int = MIN_PERIODS, roles: Ro
     return interest_months(dated, roles).where(F.col("total_months") >= min_periods).select(*roles.series)
 
 
-def keep_established(dated: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS) -> DataFrame:
-    """Dated rows of established interests, unchanged; null-id rows are dropped."""
+def keep_established(dated: DataFrame, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS) -> DataFrame:
+    """Dated rows of established interests, unchanged; null-id rows are dropped.
+
+    With ``min_periods`` of None, ``dated`` holds only such rows already and is returned as it is.
+    """
+    if min_periods is None:
+        return dated
     kept = dated.join(established_keys(dated, min_periods, roles), roles.series, "left_semi")
     return kept.select(*dated.columns)
 

@@ -4,6 +4,9 @@ An interest is *established* for a client when its id has dated rows in at
 least ``min_periods`` distinct months, and *mapped* when the id is in the
 interest map.  Names come from each id's current map row.
 
+Where several analyses run on one table, its established rows can be stored once and
+given to each with ``min_periods`` of None, so that none counts months again.
+
 Every analysis takes the ``roles`` of its tables' columns, so it also runs on
 other tables than the interest measures; results keep the tables' own names.
 """
@@ -21,7 +24,7 @@ from segscope.operators.roles import INTERESTS, Roles
 
 
 def established_mapped(
-    dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+    dated: DataFrame, interest_map: DataFrame, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Dated rows of established interests that the map knows."""
     names = interest_names(interest_map, roles).select(roles.interest)
@@ -29,7 +32,7 @@ def established_mapped(
 
 
 def peak_rows(
-    dated: DataFrame, interest_map: DataFrame, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+    dated: DataFrame, interest_map: DataFrame, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Each established mapped interest's months of highest composition, ties all kept."""
     rows = established_mapped(dated, interest_map, min_periods, roles).where(F.col(roles.value).isNotNull())
@@ -60,7 +63,7 @@ def top_bottom_peaks(peaks: DataFrame, n: int = 10, roles: Roles = INTERESTS) ->
 
 
 def best_average_rank(
-    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Established mapped interests with the n lowest mean rankings, plus ties.
 
@@ -78,7 +81,7 @@ def best_average_rank(
 
 
 def most_volatile(
-    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Established mapped interests whose percentile varies most, cut on the rounded deviation."""
     devs = (
@@ -92,7 +95,7 @@ def most_volatile(
 
 
 def volatile_extremes(
-    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int = MIN_PERIODS, roles: Roles = INTERESTS
+    dated: DataFrame, interest_map: DataFrame, n: int = 5, min_periods: int | None = MIN_PERIODS, roles: Roles = INTERESTS
 ) -> DataFrame:
     """Lowest and highest percentile, with their earliest months, of the most volatile interests.
 

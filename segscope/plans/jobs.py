@@ -95,13 +95,17 @@ def coverage_report(store: ReportStore, dated: DataFrame) -> DataFrame:
 
 
 def segment_report(store: ReportStore, dated: DataFrame, interest_map: DataFrame) -> DataFrame:
-    """Write peak extremes, best mean ranks and volatility reports; return the audience profile."""
+    """Write peak extremes, best mean ranks and volatility reports; return the audience profile.
+
+    All four read the stored rows of established interests.
+    """
+    rows = store.ensure("keep_established", lambda: coverage.keep_established(dated))
     peaks = store.ensure(
-        "top_bottom_peaks", lambda: segments.top_bottom_peaks(segments.peak_rows(dated, interest_map))
+        "top_bottom_peaks", lambda: segments.top_bottom_peaks(segments.peak_rows(rows, interest_map, None))
     )
-    best = store.ensure("best_average_rank", lambda: segments.best_average_rank(dated, interest_map))
-    store.ensure("most_volatile", lambda: segments.most_volatile(dated, interest_map))
-    store.ensure("volatile_extremes", lambda: segments.volatile_extremes(dated, interest_map))
+    best = store.ensure("best_average_rank", lambda: segments.best_average_rank(rows, interest_map, min_periods=None))
+    store.ensure("most_volatile", lambda: segments.most_volatile(rows, interest_map, min_periods=None))
+    store.ensure("volatile_extremes", lambda: segments.volatile_extremes(rows, interest_map, min_periods=None))
     return store.ensure("audience_profile", lambda: segments.audience_profile(peaks, best))
 
 

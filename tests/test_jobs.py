@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from segscope.operators import cleansing, revisions
+from segscope.operators import cleansing, revisions, segments
 from segscope.plans import jobs
 from segscope.sources import ReportStore, read_csv_table, read_table, write_csv_table
 from tests.conftest import data_dir
@@ -56,6 +56,19 @@ def test_report_rows_match_their_analyses(spark):
     assert counts["cleanse_interest_metrics"] == cleansing.dated_rows(raw).count()
 
 
+def test_segment_reports_read_the_stored_established_rows(spark):
+    folder = data_dir("sf0.001")
+    raw, names = (read_table(spark, folder, x) for x in ("interest_metrics", "interest_map"))
+    store = jobs.report_store(spark, "segments", tempfile.mkdtemp(prefix="stages-"), raw, names)
+    dated = jobs.cleanse(store, raw)
+    jobs.segment_report(store, dated, names)
+    assert _rows(store.read("top_bottom_peaks")) == _rows(segments.top_bottom_peaks(segments.peak_rows(dated, names)))
+    assert _rows(store.read("most_volatile")) == _rows(segments.most_volatile(dated, names))
+    assert _rows(store.read("volatile_extremes")) == _rows(segments.volatile_extremes(dated, names))
+    best = [{(r["client_id"], r["interest_id"]) for r in x.collect()} for x in (store.read("best_average_rank"), segments.best_average_rank(dated, names))]
+    assert best[0] == best[1]
+
+
 def test_revisions_merge_in_batches_and_again(spark):
     folder = data_dir("odd")
     base = cleansing.dated_rows(read_table(spark, folder, "interest_metrics"))
