@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from segscope.functions import utc_month_end
 from segscope.operators.events import LAST_DAY, counted_events, customer_lists, list_sizes, listed_touches
+from segscope.operators.tasks import tasks_for, together
 
 
 def campaign_audience(profile: DataFrame, events: DataFrame, audience: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def engagement_decline_drivers(events: DataFrame, audience: DataFrame) -> DataFr
     multiply to the ratio of touches. ``declined_interests`` counts the busiest month's
     interests that have fewer customers in the latest month.
     """
-    touches = listed_touches(events, audience)
+    tasks = tasks_for(events, audience)
+    touches = listed_touches(events, audience, tasks)
     months = touches.groupBy("client_id", "month_year", "customer_id").agg(F.count("*").alias("n")).groupBy(
         "client_id", "month_year").agg(F.sum("n").alias("touches"), F.count("*").alias("customers"))
     earliest = (-F.unix_date("month_year")).alias("earliest")
@@ -62,7 +64,8 @@ def engagement_decline_drivers(events: DataFrame, audience: DataFrame) -> DataFr
         F.max(F.struct("touches", earliest, "month_year", "customers")).alias("peak"),
         F.max(F.struct("month_year", "touches", "customers")).alias("latest"))
 
-    interests = touches.groupBy("client_id", "interest_id", "month_year").agg(F.count("*").alias("customers"))
+    interests = together(touches, tasks, "client_id", "interest_id").groupBy("client_id", "interest_id", "month_year").agg(
+        F.count("*").alias("customers"))
     then = F.when(F.col("month_year") == F.col("peak.month_year"), F.col("customers"))
     now = F.when(F.col("month_year") == F.col("latest.month_year"), F.col("customers"))
     changes = interests.join(ends, "client_id").groupBy("client_id", "interest_id").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from segscope.functions import half_away_round, ratio, safe_percent, utc_date, utc_month
 from segscope.operators.ranking import top_with_ties
+from segscope.operators.tasks import tasks_for, together
 
 FIRST_DAY = "2023-03-01"
 LAST_DAY = "2024-04-30"
@@ -24,9 +25,9 @@ LAST_DAY = "2024-04-30"
 EVENT_COLUMNS = ["event_id", "client_id", "customer_id", "interest_id", "event_ts", "received_ts", "source"]
 
 
-def counted_events(events: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+def counted_events(events: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY, tasks: int = 1) -> DataFrame:
     """First deliveries with a customer and an interest inside the analysed days, plus their UTC ``month_year``."""
-    first = dedupe_events(events, ["client_id", "customer_id", "interest_id", "event_ts"])
+    first = dedupe_events(events, ["client_id", "customer_id", "interest_id", "event_ts"], tasks)
     return in_analysed_months(first, first_day, last_day)
 
 
@@ -41,29 +42,33 @@ def in_analysed_months(first: DataFrame, first_day: str = FIRST_DAY, last_day: s
     return kept.withColumn("month_year", utc_month("event_ts"))
 
 
-def customer_lists(audience: DataFrame) -> DataFrame:
+def customer_lists(audience: DataFrame, tasks: int = 1) -> DataFrame:
     """Distinct (client_id, customer_id) pairs of the lists."""
-    return audience.where(F.col("customer_id").isNotNull()).select("client_id", "customer_id").distinct()
+    listed = audience.where(F.col("customer_id").isNotNull()).select("client_id", "customer_id")
+    return together(listed, tasks, "client_id", "customer_id").distinct()
 
 
-def list_sizes(audience: DataFrame) -> DataFrame:
+def list_sizes(audience: DataFrame, tasks: int = 1) -> DataFrame:
     """(client_id, list_size) for every client with at least one listed customer.
 
     Pairs are de-duplicated on (client, customer) first, which spreads a
     large client's list over many tasks, and only then counted per client.
     """
-    return customer_lists(audience).groupBy("client_id").agg(F.count(F.lit(1)).alias("list_size"))
+    return customer_lists(audience, tasks).groupBy("client_id").agg(F.count(F.lit(1)).alias("list_size"))
 
 
-def listed_touches(events: DataFrame, audience: DataFrame) -> DataFrame:
+def listed_touches(events: DataFrame, audience: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct (client, interest, month, customer) touches by listed customers.
 
     The list semi-join runs first: it partitions the events by (client,
     customer), and the distinct that follows needs no shuffle of its own
-    because that partitioning already groups its keys.
+    because that partitioning already groups its keys.  ``tasks`` comes from
+    ``tasks_for`` both tables, unless the caller knows it.
     """
-    touches = counted_events(events).select("client_id", "customer_id", "interest_id", "month_year")
-    return touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi").distinct()
+    tasks = tasks or tasks_for(events, audience)
+    touches = counted_events(events, tasks=tasks).select("client_id", "customer_id", "interest_id", "month_year")
+    touches = together(touches, tasks, "client_id", "customer_id")
+    return touches.join(customer_lists(audience, tasks), ["client_id", "customer_id"], "left_semi").distinct()
 
 
 def derive_composition(events: DataFrame, audience: DataFrame) -> DataFrame:
@@ -144,18 +149,19 @@ def derive_index(dated: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedupe_events(events: DataFrame, columns: list[str] | None = None, tasks: int = 1) -> DataFrame:
     """One row per event id: the copy received first, columns unchanged.
 
     The earliest copy is picked by a ``min`` over a struct led by
     ``received_ts``, which combines map-side, so copies collapse before the
     shuffle on ``event_id``.  ``columns`` limits the carried columns (and so
     the scan) to what the caller needs; ``event_id`` and ``received_ts`` are
-    always kept.
+    always kept.  With several ``tasks`` copies collapse after the shuffle
+    instead, as most events have one copy and each task then sorts only once.
     """
     keep = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_ts") and (columns is None or c in columns)]
     first = F.min(F.struct("received_ts", *keep))
-    out = events.groupBy("event_id").agg(first.alias("e"))
+    out = together(events, tasks, "event_id").groupBy("event_id").agg(first.alias("e"))
     return out.select(*[F.col(c) if c == "event_id" else F.col(f"e.{c}") for c in EVENT_COLUMNS
                         if c in ("event_id", "received_ts") or c in keep])
 
