@@ -71,12 +71,12 @@ def listed_touches(events: DataFrame, audience: DataFrame, tasks: int | None = N
     return touches.join(customer_lists(audience, tasks), ["client_id", "customer_id"], "left_semi").distinct()
 
 
-def derive_composition(events: DataFrame, audience: DataFrame) -> DataFrame:
+def derive_composition(events: DataFrame, audience: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per client, interest and month: listed customers reached and their percent of the list."""
-    reach = listed_touches(events, audience).groupBy("client_id", "interest_id", "month_year").agg(
-        F.count(F.lit(1)).alias("reach")
-    )
-    return reach.join(list_sizes(audience), "client_id").select(
+    tasks = tasks or tasks_for(events, audience)
+    touches = together(listed_touches(events, audience, tasks), tasks, "client_id", "interest_id", "month_year")
+    reach = touches.groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
+    return reach.join(list_sizes(audience, tasks), "client_id").select(
         "client_id",
         "interest_id",
         "month_year",

@@ -4,15 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tempfile
 
 import pytest
 
-from segscope.operators import engagement, tasks
-from segscope.sources.schemas import CLIENT_AUDIENCE, INTEREST_EVENTS
+from segscope.operators import audit, engagement, events, memberships, periods, tasks
+from segscope.sources.schemas import CLIENT_AUDIENCE, FORMER_AUDIENCE, INTEREST_EVENTS
+from segscope.streaming import reach
 from tests.test_plans import plan_of
 
+
+def past_list_composition(ev, aud):
+    members = memberships.memberships(aud, ev.sparkSession.createDataFrame([], FORMER_AUDIENCE))
+    return memberships.past_list_composition(ev, members, memberships.monthly_list_sizes(members))
+
+
+def reach_by_period(ev, aud):
+    return periods.reach_by_period(events.listed_touches(ev, aud), events.list_sizes(aud, tasks.tasks_for(ev, aud)))
+
+
+def stream_monthly_reach(ev, aud):
+    return reach.monthly_reach(ev.sparkSession, aud, tempfile.mkdtemp())._count(ev)
+
+
+def reconcile_measures_with_events(ev, aud):
+    derived = events.derive_composition(ev, aud)
+    return audit.reconciliation(audit.compare_compositions(derived, derived, tasks=tasks.tasks_for(ev, aud)))
+
+
 ANALYSES = {
     "engagement_decline_drivers": engagement.engagement_decline_drivers,
+    "derive_composition": events.derive_composition,
 }
 
 
@@ -21,10 +43,9 @@ def tables(spark):
     """Made-up events over a year and the lists of three clients."""
     start = dt.datetime(2023, 3, 2)
     times = [start + dt.timedelta(days=k * 1.5) for k in range(240)]
-    events = [(k, f"c{k % 3}", k % 11, k % 7, time, time, "web") for k, time in enumerate(times)]
-    lists = [{"client_id": f"c{k % 3}", "customer_id": k // 3, "added_at": start} for k in range(30)]
-    return (spark.createDataFrame([dict(zip(("event_id", "client_id", "customer_id", "interest_id", "event_ts", "received_ts", "source"), e)) for e in events], INTEREST_EVENTS),
-            spark.createDataFrame(lists, CLIENT_AUDIENCE))
+    made = [(k, f"c{k % 3}", k % 5, k % 7, time, time, "web") for k, time in enumerate(times)]
+    lists = [(f"c{k % 3}", k // 3, start) for k in range(120)]
+    return spark.createDataFrame(made, INTEREST_EVENTS), spark.createDataFrame(lists, CLIENT_AUDIENCE)
 
 
 def rows(df) -> list[str]:
