@@ -95,13 +95,15 @@ def build_metrics(events: DataFrame, audience: DataFrame) -> DataFrame:
     percentile ``100 x (N - rank) / N``.  That client count is one scalar,
     read with a small aggregate before the plan is built.
     """
-    comp = derive_composition(events, audience)
-    listed_clients = list_sizes(audience).where(F.col("list_size") > 0).count()
+    tasks = tasks_for(events, audience)
+    comp = together(derive_composition(events, audience, tasks), tasks, "interest_id", "month_year")
+    listed_clients = list_sizes(audience, tasks).where(F.col("list_size") > 0).count()
     # Sums are joined back rather than taken over a window, which would hold an interest's clients in one task.
     means = comp.groupBy("interest_id", "month_year").agg(
         (F.sum("composition") / F.lit(float(max(listed_clients, 1)))).alias("key_mean")
     )
     with_index = comp.join(means, ["interest_id", "month_year"]).withColumn("index_value", ratio("composition", "key_mean"))
+    with_index = together(with_index, tasks, "client_id", "month_year")
     month = Window.partitionBy("client_id", "month_year")
     # Equal indexes can differ in the last bits with summation order, so ties are judged at 9 places.
     by_index = month.orderBy(F.desc(F.round("index_value", 9)))

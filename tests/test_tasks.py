@@ -35,6 +35,7 @@ def reconcile_measures_with_events(ev, aud):
 ANALYSES = {
     "engagement_decline_drivers": engagement.engagement_decline_drivers,
     "derive_composition": events.derive_composition,
+    "build_metrics_from_events": events.build_metrics,
 }
 
 
