@@ -282,8 +282,9 @@ def monthly_active_customers(events: DataFrame, audience: DataFrame) -> DataFram
 
 def audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
     """Pairwise overlap of the audiences of each client's n widest-reaching interests, over all months."""
-    aud = listed_touches(events, audience).select("client_id", "interest_id", "customer_id").distinct()
-    return _overlap(aud, ["client_id"], n)
+    tasks = tasks_for(events, audience)
+    aud = listed_touches(events, audience, tasks).select("client_id", "interest_id", "customer_id").distinct()
+    return _overlap(aud, ["client_id"], n, tasks)
 
 
 def monthly_audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
@@ -292,11 +293,12 @@ def monthly_audience_overlap(events: DataFrame, audience: DataFrame, n: int = 20
     Read side by side, the months show segments converging (shared audiences
     growing) or drifting apart.
     """
-    aud = listed_touches(events, audience).select("client_id", "month_year", "interest_id", "customer_id")
-    return _overlap(aud, ["client_id", "month_year"], n)
+    tasks = tasks_for(events, audience)
+    aud = listed_touches(events, audience, tasks).select("client_id", "month_year", "interest_id", "customer_id")
+    return _overlap(aud, ["client_id", "month_year"], n, tasks)
 
 
-def _overlap(aud: DataFrame, group: list[str], n: int) -> DataFrame:
+def _overlap(aud: DataFrame, group: list[str], n: int, tasks: int) -> DataFrame:
     """Pairs of kept interests per ``group`` with their shared customers and Jaccard index.
 
     ``aud`` holds distinct (group..., interest_id, customer_id) rows.  Customers
@@ -305,9 +307,11 @@ def _overlap(aud: DataFrame, group: list[str], n: int) -> DataFrame:
     distinct set, never per customer, and summed.  The fan-out is bounded by
     the kept interests of one group (n plus ties at the cut).
     """
+    aud = together(aud, tasks, *group, "interest_id")
     sizes = aud.groupBy(*group, "interest_id").agg(F.count(F.lit(1)).alias("audience"))
-    kept = top_with_ties(sizes, group, F.desc("audience"), n).select(*group, "interest_id", "audience")
-    kept_aud = aud.join(kept.select(*group, "interest_id"), [*group, "interest_id"], "left_semi")
+    kept = top_with_ties(together(sizes, tasks, *group), group, F.desc("audience"), n).select(*group, "interest_id", "audience")
+    kept_keys = together(kept.select(*group, "interest_id"), tasks, *group, "interest_id")
+    kept_aud = together(aud.join(kept_keys, [*group, "interest_id"], "left_semi"), tasks, *group, "customer_id")
     sets = kept_aud.groupBy(*group, "customer_id").agg(F.array_sort(F.collect_set("interest_id")).alias("s"))
     set_counts = sets.where(F.size("s") >= 2).groupBy(*group, "s").agg(F.count(F.lit(1)).alias("_w"))
     pairs = set_counts.select(
