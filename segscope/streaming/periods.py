@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from segscope.operators.events import dedupe_events
+from segscope.operators.tasks import tasks_for
 from segscope.sources import stream_table
 from segscope.sources.schemas import INTEREST_EVENTS
 from segscope.streaming.epochs import EpochTable, run_stream
@@ -35,7 +36,8 @@ class Periods:
     ``name`` is the result column that holds a period's start.  ``start`` gives it from
     ``event_ts``, and ``close`` the instant up to which deliveries count.  Deliveries are stored
     in one folder per date that ``folder`` gives; ``folder_close`` is when its last period closes.
-    ``count`` makes result rows from the first deliveries of some periods' events.
+    ``count`` makes result rows from the first deliveries of some periods' events, given how many
+    tasks these take.
     """
 
     name: str
@@ -43,7 +45,7 @@ class Periods:
     close: Callable[[Column], Column]
     folder: Callable[[Column], Column]
     folder_close: Callable[[Column], Column]
-    count: Callable[[DataFrame], DataFrame]
+    count: Callable[[DataFrame, int], DataFrame]
 
 
 class PeriodStream:
@@ -71,7 +73,7 @@ class PeriodStream:
 
     def _process(self, batch: DataFrame, epoch: int) -> None:
         p, period, received = self.periods, F.col("period"), F.col("received_ts")
-        placed = dedupe_events(batch).withColumns({"folder": p.folder(F.col("event_ts")), "period": p.start(F.col("event_ts"))})
+        placed = dedupe_events(batch, tasks=tasks_for(batch)).withColumns({"folder": p.folder(F.col("event_ts")), "period": p.start(F.col("event_ts"))})
         self.deliveries.write(placed, epoch)
         stored = self.deliveries.read().where(F.col("epoch") <= epoch)
         new = F.col("epoch") == epoch
@@ -91,7 +93,11 @@ class PeriodStream:
         due = self.closings.read().where(new).select("folder", "period")
         if not due.isEmpty():
             rows = stored.join(F.broadcast(due), ["folder", "period"], "left_semi")
-            self.written.write(p.count(dedupe_events(rows)), epoch)
+            self.written.write(self._count(rows), epoch)
+
+    def _count(self, deliveries: DataFrame) -> DataFrame:
+        tasks = tasks_for(deliveries)
+        return self.periods.count(dedupe_events(deliveries, tasks=tasks), tasks)
 
     def final(self) -> DataFrame:
         """The rows of all closed periods, as last written."""
@@ -104,4 +110,4 @@ class PeriodStream:
         rows = self.deliveries.read()
         if now is not None:
             rows = rows.where((self.periods.folder_close(F.col("folder")) > F.lit(now)) & (self.periods.close(F.col("period")) > F.lit(now)))
-        return self.final().unionByName(self.periods.count(dedupe_events(rows)))
+        return self.final().unionByName(self._count(rows))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from segscope.functions import utc_month, utc_month_end
 from segscope.operators.events import customer_lists, in_analysed_months, list_sizes
+from segscope.operators.tasks import together
 from segscope.sources import read_table, table_path
 from segscope.streaming.periods import Periods, PeriodStream
 
@@ -37,13 +38,13 @@ def _close(month: Column) -> Column:
 def monthly_reach(spark: SparkSession, audience: DataFrame, out_dir: str) -> PeriodStream:
     """The monthly reach of the customers on the lists in ``audience``, kept up to date in ``out_dir``."""
 
-    def count(first: DataFrame) -> DataFrame:
+    def count(first: DataFrame, tasks: int) -> DataFrame:
         counted = in_analysed_months(first).where(F.col("received_ts") <= _close(F.col("month_year")))
-        touches = counted.select("client_id", "interest_id", "customer_id", "month_year")
-        touches = touches.join(customer_lists(audience), ["client_id", "customer_id"], "left_semi").distinct()
-        reach = touches.groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
+        touches = together(counted.select("client_id", "interest_id", "customer_id", "month_year"), tasks, "client_id", "customer_id")
+        touches = touches.join(customer_lists(audience, tasks), ["client_id", "customer_id"], "left_semi").distinct()
+        reach = together(touches, tasks, "client_id", "interest_id", "month_year").groupBy("client_id", "interest_id", "month_year").agg(F.count(F.lit(1)).alias("reach"))
         composition = F.col("reach") * 100.0 / F.col("list_size")
-        return reach.join(list_sizes(audience), "client_id").withColumn("composition", composition).select(*SCHEMA.fieldNames())
+        return reach.join(list_sizes(audience, tasks), "client_id").withColumn("composition", composition).select(*SCHEMA.fieldNames())
 
     return PeriodStream(spark, out_dir, Periods("month_year", utc_month, _close, utc_month, _close, count), SCHEMA)
 

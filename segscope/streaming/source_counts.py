@@ -42,7 +42,7 @@ def _day_close(day: Column) -> Column:
     return F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86_400 + LATENESS_SECONDS)
 
 
-def _count(first: DataFrame) -> DataFrame:
+def _count(first: DataFrame, tasks: int) -> DataFrame:
     rows = first.select(
         "client_id", clean_source("source").alias("source"), _window_start(F.col("event_ts")).alias("window_start"), "received_ts"
     )

@@ -38,6 +38,7 @@ ANALYSES = {
     "build_metrics_from_events": events.build_metrics,
     "monthly_audience_overlap": events.monthly_audience_overlap,
     "audience_overlap": events.audience_overlap,
+    "stream_monthly_reach": stream_monthly_reach,
 }
 
 
