@@ -39,6 +39,7 @@ ANALYSES = {
     "monthly_audience_overlap": events.monthly_audience_overlap,
     "audience_overlap": events.audience_overlap,
     "stream_monthly_reach": stream_monthly_reach,
+    "customer_retention_cohorts": engagement.customer_retention_cohorts,
 }
 
 
