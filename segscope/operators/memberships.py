@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from segscope.functions import month_index, safe_percent, utc_month_end
 from segscope.operators.events import FIRST_DAY, LAST_DAY, counted_events
 from segscope.operators.periods import MOST_MONTHS
+from segscope.operators.tasks import tasks_for, together
 
 
 def _months(first_day: str, last_day: str) -> list[dt.date]:
@@ -38,7 +39,8 @@ def memberships(audience: DataFrame, former: DataFrame, first_day: str = FIRST_D
     names = ["client_id", "customer_id", "added_at"]
     now = audience.select(*names, F.lit(None).cast("timestamp").alias("removed_at"), F.lit(True).alias("today"))
     spans = now.unionByName(former.where("removed_at is not null").select(*names, "removed_at", F.lit(False).alias("today")))
-    return spans.where("customer_id is not null").groupBy("client_id", "customer_id").agg(
+    spans = together(spans.where("customer_id is not null"), tasks_for(audience, former), "client_id", "customer_id")
+    return spans.groupBy("client_id", "customer_id").agg(
         F.bit_or(bits).alias("months"), F.max("today").alias("today"))
 
 
@@ -58,12 +60,14 @@ def past_list_composition(
 
     ``members`` comes from ``memberships`` and ``sizes`` from ``monthly_list_sizes``, both for the same days.
     """
-    touches = counted_events(events, first_day, last_day).select("client_id", "customer_id", "interest_id", "month_year")
+    tasks = tasks_for(events, members)
+    touches = counted_events(events, first_day, last_day, tasks).select("client_id", "customer_id", "interest_id", "month_year")
+    touches, members = (together(side, tasks, "client_id", "customer_id") for side in (touches, members))
     month = month_index("month_year") - month_index(F.lit(first_day).cast("date"))
     then = F.call_function("shiftright", F.col("months"), month.cast("int")).bitwiseAND(F.lit(1)) == 1
     # The join partitions by (client, customer), so the distinct that follows adds no shuffle.
     listed = touches.join(members, ["client_id", "customer_id"]).distinct().withColumn("then", then).where("then or today")
-    reach = listed.groupBy("client_id", "interest_id", "month_year").agg(
+    reach = together(listed, tasks, "client_id", "interest_id", "month_year").groupBy("client_id", "interest_id", "month_year").agg(
         F.count_if("then").alias("past_reach"), F.count_if("today").alias("today_reach"))
     return reach.join(sizes, ["client_id", "month_year"]).select(
         "client_id", "interest_id", "month_year",

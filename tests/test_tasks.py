@@ -40,6 +40,7 @@ ANALYSES = {
     "audience_overlap": events.audience_overlap,
     "stream_monthly_reach": stream_monthly_reach,
     "customer_retention_cohorts": engagement.customer_retention_cohorts,
+    "past_list_composition": past_list_composition,
 }
 
 
