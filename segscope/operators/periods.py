@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from segscope.functions import month_index
 from segscope.operators.events import FIRST_DAY, LAST_DAY
+from segscope.operators.tasks import tasks_for, together
 
 #: Months that fit into the bits of one number.
 MOST_MONTHS = 63
@@ -44,9 +45,9 @@ def reach_by_period(touches: DataFrame, list_sizes: DataFrame, first_day: str =
     month = month_index("month_year") - month_index(F.lit(first))
     rows = touches.where(F.col("month_year").between(F.lit(first.replace(day=1)), F.lit(last)))
     months = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), month.cast("int"))).alias("months")
-    per_interest = rows.groupBy("client_id", "interest_id", "customer_id").agg(months)
+    tasks = tasks_for(touches)
+    per_interest = together(rows, tasks, "client_id", "customer_id").groupBy("client_id", "interest_id", "customer_id").agg(months)
     overall = per_interest.groupBy("client_id", "customer_id").agg(F.bit_or("months").alias("months"))
-    overall = overall.withColumn("interest_id", F.lit(None).cast("long"))
 
     def reached(bits: int) -> Column:
         return F.count(F.when(F.col("months").bitwiseAND(F.lit(bits)) != 0, 1))
@@ -54,7 +55,9 @@ def reach_by_period(touches: DataFrame, list_sizes: DataFrame, first_day: str =
     counts = F.array(*[
         F.struct(F.lit(kind).alias("period_type"), F.lit(start).alias("period_start"), reached(bits).alias("reach"))
         for (kind, start), bits in periods.items()])
-    found = per_interest.unionByName(overall).groupBy("client_id", "interest_id").agg(counts.alias("periods"))
+    found = together(per_interest, tasks, "client_id", "interest_id").groupBy("client_id", "interest_id").agg(counts.alias("periods"))
+    found = found.unionByName(
+        overall.groupBy("client_id").agg(counts.alias("periods")).withColumn("interest_id", F.lit(None).cast("long")))
     found = found.select("client_id", "interest_id", F.inline("periods")).where("reach > 0")
     return found.join(list_sizes, "client_id").select(
         "client_id", "interest_id", "period_type", "period_start", "reach", (F.col("reach") * 100.0 / F.col("list_size")).alias("composition"))

@@ -41,6 +41,7 @@ ANALYSES = {
     "stream_monthly_reach": stream_monthly_reach,
     "customer_retention_cohorts": engagement.customer_retention_cohorts,
     "past_list_composition": past_list_composition,
+    "reach_by_period": reach_by_period,
 }
 
 
