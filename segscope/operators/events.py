@@ -259,15 +259,17 @@ def audience_list_profile(audience: DataFrame) -> DataFrame:
 
 def monthly_active_customers(events: DataFrame, audience: DataFrame) -> DataFrame:
     """Per client and month: active customers, listed active ones and their share of the list."""
-    touches = counted_events(events).select("client_id", "month_year", "customer_id")
-    listed = customer_lists(audience).withColumn("_listed", F.lit(True))
+    tasks = tasks_for(events, audience)
+    touches = counted_events(events, tasks=tasks).select("client_id", "month_year", "customer_id")
+    touches = together(touches, tasks, "client_id", "customer_id")
+    listed = customer_lists(audience, tasks).withColumn("_listed", F.lit(True))
     # The list join partitions by (client, customer), so the distinct below adds no shuffle.
     flagged = touches.join(listed, ["client_id", "customer_id"], "left").distinct()
     agg = flagged.groupBy("client_id", "month_year").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count(F.when(F.col("_listed"), 1)).alias("listed_active"),
     )
-    out = agg.join(list_sizes(audience), "client_id", "left").withColumn(
+    out = agg.join(list_sizes(audience, tasks), "client_id", "left").withColumn(
         "list_size", F.coalesce("list_size", F.lit(0)).cast("long")
     )
     return out.select(
