@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segscope.operators import audit, events, journeys, memberships
+from segscope.operators.tasks import tasks_for
 from segscope.plans import inputs
 from segscope.plans.jobs import fresh_folder, report_store
 from segscope.sources import read_table, table_path
@@ -41,7 +42,7 @@ def reconcile_measures_with_events(spark: SparkSession, data_dir: str, out_dir:
     raw, ev, aud = (read(spark, data_dir) for read in (inputs.metrics, inputs.events, inputs.audience))
     store = report_store(spark, "reconciliation", out_dir, raw, ev, aud)
     compared = store.ensure("compared", lambda: audit.compare_compositions(
-        inputs.dated(spark, data_dir), events.derive_composition(ev, aud)))
+        inputs.dated(spark, data_dir), events.derive_composition(ev, aud), tasks=tasks_for(raw, ev, aud)))
     store.ensure("differences", lambda: compared.where("not confirmed").drop("confirmed"))
     return audit.reconciliation(compared)
 

@@ -43,6 +43,7 @@ ANALYSES = {
     "past_list_composition": past_list_composition,
     "reach_by_period": reach_by_period,
     "monthly_active_customers": events.monthly_active_customers,
+    "reconcile_measures_with_events": reconcile_measures_with_events,
 }
 
 
